@@ -16,12 +16,23 @@ from emberscope.sources.tables import Inputs
 
 
 class AreaTables:
-    """The cleaned area-level tables and the quarterly panel for one data folder."""
+    """The cleaned area-level tables and the quarterly panel for one data folder.
+
+    Tables that several later steps read (the three area tables and the
+    label panel) are checkpointed on first use into the folder named by
+    ``spark.checkpoint.dir``. Each is then computed once per job, later plans
+    start from the written files instead of repeating the whole cleaning
+    lineage, and a lost executor re-reads the files rather than recomputing.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
 
+    @staticmethod
+    def _shared(df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True)
+
     # -- lookups ----------------------------------------------------------
     @cached_property
     def crosswalk(self) -> DataFrame:
@@ -42,11 +53,12 @@ class AreaTables:
     # -- the three area tables --------------------------------------------
     @cached_property
     def area_profile(self) -> DataFrame:
-        return profile.area_profile(self.inputs.assessments, self.crosswalk, self.census_areas)
+        return self._shared(profile.area_profile(self.inputs.assessments, self.crosswalk, self.census_areas))
 
     @cached_property
     def inspections_by_area(self) -> DataFrame:
-        return inspections.inspections_by_area(self.inputs.inspections, self.address_book, self.crosswalk)
+        return self._shared(inspections.inspections_by_area(self.inputs.inspections, self.address_book,
+                                                            self.crosswalk))
 
     @cached_property
     def incident_union(self) -> DataFrame:
@@ -54,7 +66,7 @@ class AreaTables:
 
     @cached_property
     def incidents_by_area(self) -> DataFrame:
-        return incidents.incidents_by_area(self.incident_union, self.address_book, self.crosswalk)
+        return self._shared(incidents.incidents_by_area(self.incident_union, self.address_book, self.crosswalk))
 
     # -- panel --------------------------------------------------------------
     @cached_property
@@ -63,7 +75,8 @@ class AreaTables:
 
     @cached_property
     def label_panel(self) -> DataFrame:
-        return panel.quarter_label_panel(self.incidents_by_area, self.inspections_by_area, self.universe)
+        return self._shared(panel.quarter_label_panel(self.incidents_by_area, self.inspections_by_area,
+                                                      self.universe))
 
     @cached_property
     def code_panel(self) -> DataFrame:
@@ -75,7 +88,7 @@ class AreaTables:
 
     @cached_property
     def feature_cells(self) -> DataFrame:
-        return panel.feature_cells(self.label_panel, self.code_panel, self.count_panel)
+        return self._shared(panel.feature_cells(self.label_panel, self.code_panel, self.count_panel))
 
     @cached_property
     def lagged_labels(self) -> DataFrame:
