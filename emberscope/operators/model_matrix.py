@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberscope.operators.panel import AREA, CELL, LABEL, HOLDOUT_CUTOFF
+from emberscope.operators.panel import AREA, CELL, LABEL, HOLDOUT_CUTOFF, PANEL_CTE
 from emberscope.operators.profile import ENCODED_CATEGORIES, MEASURE_COLUMNS
 
 PREV_SUFFIX = "_prev"
@@ -79,3 +79,16 @@ def profile_over_panel(profile: DataFrame, lagged: DataFrame) -> DataFrame:
     joined = profile.join(lagged, AREA, "left")
     return joined.select("period", *AREA, LABEL, "fire_prev",
                          *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in MEASURE_COLUMNS])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+PROFILE_OVER_PANEL_SQL = f"""
+WITH {PANEL_CTE}
+SELECT l.period, p.TRACTCE10, p.BLOCKCE10, l.fire, l.fire_prev,
+       coalesce(p.LOTAREA, 0.0) AS LOTAREA, coalesce(p.SALEPRICE, 0.0) AS SALEPRICE,
+       coalesce(p.FAIRMARKETBUILDING, 0.0) AS FAIRMARKETBUILDING,
+       coalesce(p.FAIRMARKETLAND, 0.0) AS FAIRMARKETLAND
+FROM area_profile p LEFT JOIN label_with_previous_quarter l
+  ON l.TRACTCE10 = p.TRACTCE10 AND l.BLOCKCE10 = p.BLOCKCE10"""

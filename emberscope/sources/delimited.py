@@ -1,9 +1,10 @@
-"""Headed CSV folders for handing area tables to other tools.
+r"""Headed CSV folders for handing area tables to other tools.
 
 The options make text survive a round trip: values are quoted when needed
 with doubled quotes inside, leading and trailing spaces are written as they
-are, an empty string is written as ``""`` and a null as nothing, and
-reading back with the declared schema turns them into ``''`` and null again.
+are, an empty string is written as ``""`` and a null as the marker ``\N``,
+and reading back with the declared schema turns them into ``''`` and null
+again.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+# Text written for a null value, so that it differs from the empty string.
+NULL_MARKER = "\\N"
 
 _COMMON = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": '""',
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
