@@ -12,22 +12,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberscope.functions import parse_inspection_time, quarter_end, next_quarter_end, violation_tokens
+from emberscope.operators import skew
 from emberscope.operators.parcels import CROSSWALK_CTE, ADDRESS_BOOK_CTE
 
 AREA = ["TRACTCE10", "BLOCKCE10"]
 
 
-def inspections_by_area(inspections: DataFrame, address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def inspections_by_area(inspections: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
+                        hot_parcels: list | None = None, buckets: int = 16) -> DataFrame:
     """Inspections of residential parcels with parsed dates and their area (null when unmapped).
 
     One row per (inspection, address-book row with that parcel, crosswalk row
     with that parcel); a parcel listed twice doubles its inspections, as the
     record matching demands. Repeated inspection rows are kept.
+
+    ``hot_parcels`` (see :func:`emberscope.operators.skew.hot_keys`) are
+    parcels holding a large share of all inspections; their rows are spread
+    over ``buckets`` tasks for both parcel joins instead of landing in one.
     """
-    ins = inspections.select("PARCEL", "INSPECTION_DATE", "INSPECTION_RESULT", "VIOLATION")
-    residential = address_book.select(F.col("PARID"))
-    matched = ins.join(residential, ins["PARCEL"] == residential["PARID"], "inner")
-    located = matched.join(crosswalk, matched["PARCEL"] == crosswalk["PIN"], "left")
+    hot = list(hot_parcels or [])
+    ins = skew.salt_rows(inspections.select("PARCEL", "INSPECTION_DATE", "INSPECTION_RESULT", "VIOLATION"),
+                         "PARCEL", hot, buckets)
+    residential = skew.replicate_lookup(address_book.select(F.col("PARID")), "PARID", hot, buckets)
+    matched = (ins.join(residential, skew.salted_condition(ins, residential, "PARCEL", "PARID"), "inner")
+                  .drop(residential[skew.SALT]))
+    lookup = skew.replicate_lookup(crosswalk, "PIN", hot, buckets)
+    located = matched.join(lookup, skew.salted_condition(matched, lookup, "PARCEL", "PIN"), "left")
     return located.select(parse_inspection_time(F.col("INSPECTION_DATE")).alias("INSPECTION_DATE"),
                           "INSPECTION_RESULT", "VIOLATION", *AREA)
 

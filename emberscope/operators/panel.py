@@ -112,13 +112,23 @@ def feature_cells(label_panel: DataFrame, code_panel: DataFrame, count_panel: Da
     return fire.unionByName(codes).unionByName(counts)
 
 
-def feature_pruning_report(cells: DataFrame, min_total: int = MIN_FEATURE_TOTAL) -> DataFrame:
+def feature_pruning_report(cells: DataFrame, min_total: int = MIN_FEATURE_TOTAL,
+                           label_panel: DataFrame | None = None) -> DataFrame:
     """Total of every candidate feature over all cells; kept when at least ``min_total``.
 
-    The label is always kept.
+    The label is always a candidate and always kept; given ``label_panel``,
+    its row is reported even when the panel holds no fire at all.
     """
-    totals = cells.groupBy("feature").agg(F.sum("value").cast("bigint").alias("total"))
-    return totals.withColumn("kept", (F.col("total") >= min_total) | (F.col("feature") == LABEL))
+    others = (cells.filter(F.col("feature") != LABEL)
+                   .groupBy("feature").agg(F.sum("value").cast("bigint").alias("total"))
+                   .withColumn("kept", F.col("total") >= min_total))
+    if label_panel is not None:
+        label = label_panel.agg(F.lit(LABEL).alias("feature"),
+                                F.coalesce(F.sum(LABEL), F.lit(0)).cast("bigint").alias("total"))
+    else:
+        label = (cells.filter(F.col("feature") == LABEL)
+                      .groupBy("feature").agg(F.sum("value").cast("bigint").alias("total")))
+    return others.unionByName(label.withColumn("kept", F.lit(True)))
 
 
 def lagged_periods(label_panel: DataFrame) -> DataFrame:
@@ -137,7 +147,9 @@ def event_feature_panel(label_panel: DataFrame, cells: DataFrame,
     Only cells whose preceding quarter is a panel period appear.
     """
     kept = feature_pruning_report(cells, min_total).filter("kept").select("feature")
-    pruned = cells.join(kept, "feature", "left_semi")
+    # The label is always kept; only the other features go through the semi-join.
+    pruned = (cells.filter(F.col("feature") == LABEL)
+                   .unionByName(cells.filter(F.col("feature") != LABEL).join(kept, "feature", "left_semi")))
     current = pruned.select(*CELL, "feature", "value", F.lit(0.0).alias("prev_value"))
     shifted = pruned.select(next_quarter_end(F.col("period")).alias("period"), *AREA, "feature",
                             F.lit(0.0).alias("value"), F.col("value").alias("prev_value"))
@@ -297,8 +309,10 @@ feature_cells AS (
   UNION ALL
   SELECT period, TRACTCE10, BLOCKCE10, kind || ':' || value, CAST(count AS DOUBLE) FROM inspection_count_panel),
 feature_totals AS (
-  SELECT feature, CAST(sum(value) AS BIGINT) AS total, sum(value) >= 20 OR feature = 'fire' AS kept
-  FROM feature_cells GROUP BY feature)"""
+  SELECT feature, CAST(sum(value) AS BIGINT) AS total, sum(value) >= 20 AS kept
+  FROM feature_cells WHERE feature <> 'fire' GROUP BY feature
+  UNION ALL
+  SELECT 'fire', CAST(coalesce(sum(fire), 0) AS BIGINT), true FROM quarter_label_panel)"""
 
 FEATURE_PRUNING_REPORT_SQL = f"WITH {PANEL_CTE}, {FEATURE_CTE} SELECT * FROM feature_totals"
 

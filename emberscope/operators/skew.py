@@ -1,0 +1,51 @@
+"""Hot-key splitting for joins of a large table against a per-key lookup.
+
+When one key holds a large share of the big side (a residential complex
+with a tenth or more of all inspections), a plain shuffle join sends all of
+its rows to one task. Here the few hot keys are found with a partial
+aggregate, their big-side rows are spread over ``buckets`` salt values by a
+hash of the row, and only the hot keys' lookup rows are copied once per
+bucket. Every other key joins exactly as before, with salt 0. The result is
+the same join; only the task that does the work changes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+# A key is hot when it holds at least this share of the big side's rows.
+HOT_SHARE = 0.01
+# At most 1 / HOT_SHARE keys can qualify; this bounds the list sent to tasks.
+MAX_HOT_KEYS = 100
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = 100_000) -> list:
+    """Keys of ``df`` holding at least ``share`` of its rows and at least ``min_rows`` rows."""
+    total = df.count()
+    floor = max(int(total * share), min_rows)
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    top = counts.filter(F.col("n") >= floor).orderBy(F.col("n").desc()).limit(MAX_HOT_KEYS)
+    return [r[key] for r in top.collect()]
+
+
+def salt_rows(df: DataFrame, key: str, hot: list, buckets: int) -> DataFrame:
+    """Add ``_salt``: a row hash modulo ``buckets`` for hot keys, 0 for every other key."""
+    if not hot:
+        return df.withColumn(SALT, F.lit(0))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)).cast("int")
+    return df.withColumn(SALT, F.when(F.col(key).isin(hot), spread).otherwise(F.lit(0)))
+
+
+def replicate_lookup(df: DataFrame, key: str, hot: list, buckets: int) -> DataFrame:
+    """Add ``_salt`` to a lookup: every bucket for hot keys, 0 for every other key."""
+    if not hot:
+        return df.withColumn(SALT, F.lit(0))
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    salts = F.when(F.col(key).isin(hot), every).otherwise(F.array(F.lit(0)))
+    return df.withColumn(SALT, F.explode(salts))
+
+
+def salted_condition(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> Column:
+    return (left[left_key] == right[right_key]) & (left[SALT] == right[SALT])

@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberscope.operators import census, incidents, inspections, panel, parcels, profile
+from emberscope.operators import census, incidents, inspections, panel, parcels, profile, skew
 from emberscope.sources.tables import Inputs
 
 
@@ -57,8 +57,9 @@ class AreaTables:
 
     @cached_property
     def inspections_by_area(self) -> DataFrame:
+        hot = skew.hot_keys(self.inputs.inspections.select("PARCEL"), "PARCEL")
         return self._shared(inspections.inspections_by_area(self.inputs.inspections, self.address_book,
-                                                            self.crosswalk))
+                                                            self.crosswalk, hot_parcels=hot))
 
     @cached_property
     def incident_union(self) -> DataFrame:

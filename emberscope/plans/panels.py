@@ -33,7 +33,8 @@ def inspection_count_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.feature_pruning_report(AreaTables(spark, data_dir).feature_cells)
+    t = AreaTables(spark, data_dir)
+    return panel.feature_pruning_report(t.feature_cells, label_panel=t.label_panel)
 
 
 def event_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:

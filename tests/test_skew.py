@@ -1,0 +1,27 @@
+"""Hot-key salting gives exactly the rows of the plain join."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from emberscope.operators import inspections, skew
+from emberscope.plans.context import AreaTables
+from tests.compare import normalized_rows
+
+
+def test_salted_inspection_join_equals_plain_join(spark, odd):
+    t = AreaTables(spark, odd)
+    raw = t.inputs.inspections
+    top = (raw.groupBy("PARCEL").count().filter(F.col("PARCEL").isNotNull())
+              .orderBy(F.col("count").desc()).limit(3).collect())
+    hot = [r["PARCEL"] for r in top]
+    plain = inspections.inspections_by_area(raw, t.address_book, t.crosswalk)
+    salted = inspections.inspections_by_area(raw, t.address_book, t.crosswalk, hot_parcels=hot, buckets=5)
+    assert normalized_rows(map(tuple, salted.collect())) == normalized_rows(map(tuple, plain.collect()))
+
+
+def test_hot_key_detection(spark):
+    # Made-up keys: 'big' holds 60% of the rows.
+    df = spark.createDataFrame([("big",)] * 60 + [(f"k{i}",) for i in range(40)], "k string")
+    assert skew.hot_keys(df, "k", share=0.1, min_rows=1) == ["big"]
+    assert skew.hot_keys(df, "k", share=0.1, min_rows=1000) == []
