@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emberscope.functions import (code_starts_with_fire, parse_alarm_time, scrub_street,
                                   strip_spaces)
+from emberscope.operators import skew
 from emberscope.operators.parcels import CROSSWALK_CTE, ADDRESS_BOOK_CTE, address_areas
 from emberscope.sources.tables import INCIDENT_COLUMNS
 
@@ -136,23 +137,43 @@ def timed_address_keys(incidents: DataFrame) -> DataFrame:
                  .filter(F.col("alarm_time").isNotNull()))
 
 
-def incidents_by_area(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
+ADDRESS_KEY = "_address"
+
+
+def _address_key(street: str, number: str):
+    """One join key for (street, number); null when either part is null, so it never matches."""
+    return F.concat(F.col(street), F.lit("\u0000"), F.col(number))
+
+
+def incidents_by_area(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
+                      hot_addresses: list | None = None, buckets: int = 16) -> DataFrame:
     """Residential incidents resolved to areas: one row per distinct (time, code, fire, area).
 
     Both sides are reduced before the join: incidents to distinct (time,
     code, fire, street, number), which removes repeated rows and the overlap
     between extracts, and the lookup to distinct (street, number, area).
     The final ``distinct`` then merges equal events at two parcels of one area.
+    Addresses in ``hot_addresses`` (values of :func:`address_key_column`) are
+    spread over ``buckets`` tasks.
     """
+    hot = list(hot_addresses or [])
     events = (timed_address_keys(incidents)
-              .select(F.col("alarm_time").alias("alm_dttm"), "inci_type", "fire", "street", "number")
+              .select(F.col("alarm_time").alias("alm_dttm"), "inci_type", "fire",
+                      _address_key("street", "number").alias(ADDRESS_KEY))
               .distinct())
-    lookup = address_areas(address_book, crosswalk)
-    matched = events.join(lookup, (events["street"] == lookup["PROPERTYADDRESS"])
-                          & (events["number"] == lookup["PROPERTYHOUSENUM"]), "inner")
+    lookup = (address_areas(address_book, crosswalk)
+              .select(_address_key("PROPERTYADDRESS", "PROPERTYHOUSENUM").alias(ADDRESS_KEY), *AREA))
+    events = skew.salt_rows(events, ADDRESS_KEY, hot, buckets)
+    lookup = skew.replicate_lookup(lookup, ADDRESS_KEY, hot, buckets)
+    matched = events.join(lookup, [ADDRESS_KEY, skew.SALT], "inner")
     return matched.select("alm_dttm", "inci_type", "fire", *AREA).distinct()
 
 
+def address_key_column(incidents: DataFrame) -> DataFrame:
+    """The address join key of every timed, address-keyed incident, for hot-key detection."""
+    return timed_address_keys(incidents).select(_address_key("street", "number").alias(ADDRESS_KEY))
+
+
 def address_status(address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per distinct residential address: whether any of its parcels reaches a full area key."""
     joined = address_book.join(crosswalk, address_book["PARID"] == crosswalk["PIN"], "left")

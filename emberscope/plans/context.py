@@ -67,7 +67,9 @@ class AreaTables:
 
     @cached_property
     def incidents_by_area(self) -> DataFrame:
-        return self._shared(incidents.incidents_by_area(self.incident_union, self.address_book, self.crosswalk))
+        hot = skew.hot_keys(incidents.address_key_column(self.incident_union), incidents.ADDRESS_KEY)
+        return self._shared(incidents.incidents_by_area(self.incident_union, self.address_book, self.crosswalk,
+                                                        hot_addresses=hot))
 
     # -- panel --------------------------------------------------------------
     @cached_property

@@ -25,3 +25,16 @@ def test_hot_key_detection(spark):
     df = spark.createDataFrame([("big",)] * 60 + [(f"k{i}",) for i in range(40)], "k string")
     assert skew.hot_keys(df, "k", share=0.1, min_rows=1) == ["big"]
     assert skew.hot_keys(df, "k", share=0.1, min_rows=1000) == []
+
+
+def test_salted_incident_join_equals_plain_join(spark, odd):
+    from emberscope.operators import incidents
+    t = AreaTables(spark, odd)
+    keys = incidents.address_key_column(t.incident_union)
+    top = (keys.groupBy(incidents.ADDRESS_KEY).count().filter(F.col(incidents.ADDRESS_KEY).isNotNull())
+               .orderBy(F.col("count").desc()).limit(3).collect())
+    hot = [r[incidents.ADDRESS_KEY] for r in top]
+    plain = incidents.incidents_by_area(t.incident_union, t.address_book, t.crosswalk)
+    salted = incidents.incidents_by_area(t.incident_union, t.address_book, t.crosswalk, hot_addresses=hot,
+                                         buckets=4)
+    assert normalized_rows(map(tuple, salted.collect())) == normalized_rows(map(tuple, plain.collect()))
