@@ -182,25 +182,31 @@ def address_status(address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
                   .agg(F.max(has_area).alias("has_area")))
 
 
-def _with_status(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    timed = timed_address_keys(incidents)
-    status = address_status(address_book, crosswalk)
-    return timed.join(status, (timed["street"] == status["PROPERTYADDRESS"])
-                      & (timed["number"] == status["PROPERTYHOUSENUM"]), "left")
+def _with_status(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
+                 hot_addresses: list | None = None, buckets: int = 16) -> DataFrame:
+    hot = list(hot_addresses or [])
+    timed = skew.salt_rows(timed_address_keys(incidents).withColumn(ADDRESS_KEY, _address_key("street", "number")),
+                           ADDRESS_KEY, hot, buckets)
+    status = address_status(address_book, crosswalk).withColumn(
+        ADDRESS_KEY, _address_key("PROPERTYADDRESS", "PROPERTYHOUSENUM"))
+    status = skew.replicate_lookup(status.select(ADDRESS_KEY, "has_area"), ADDRESS_KEY, hot, buckets)
+    return timed.join(status, [ADDRESS_KEY, skew.SALT], "left").drop(ADDRESS_KEY, skew.SALT)
 
 
-def unresolved_incidents(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def unresolved_incidents(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
+                         hot_addresses: list | None = None) -> DataFrame:
     """Timed, address-keyed incidents that reach no residential area, with the reason."""
-    flagged = _with_status(incidents, address_book, crosswalk)
+    flagged = _with_status(incidents, address_book, crosswalk, hot_addresses)
     reason = (F.when(F.col("has_area").isNull(), F.lit("no_address"))
               .when(~F.col("has_area"), F.lit("no_area")))
     return (flagged.withColumn("reason", reason).filter(F.col("reason").isNotNull())
                    .select("call_no", "number", "street", "reason"))
 
 
-def incident_resolution_rate(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def incident_resolution_rate(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
+                             hot_addresses: list | None = None) -> DataFrame:
     """Per extract and alarm year: timed address-keyed rows and how many resolve to an area."""
-    flagged = _with_status(incidents, address_book, crosswalk)
+    flagged = _with_status(incidents, address_book, crosswalk, hot_addresses)
     return (flagged.groupBy("extract", F.year("alarm_time").alias("year"))
                    .agg(F.count(F.lit(1)).alias("rows"),
                         F.count_if(F.coalesce(F.col("has_area"), F.lit(False))).alias("resolved"))

@@ -157,12 +157,12 @@ def incidents_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     t = AreaTables(spark, data_dir)
-    return incidents.unresolved_incidents(t.incident_union, t.address_book, t.crosswalk)
+    return incidents.unresolved_incidents(t.incident_union, t.address_book, t.crosswalk, t.hot_addresses)
 
 
 def incident_resolution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     t = AreaTables(spark, data_dir)
-    return incidents.incident_resolution_rate(t.incident_union, t.address_book, t.crosswalk)
+    return incidents.incident_resolution_rate(t.incident_union, t.address_book, t.crosswalk, t.hot_addresses)
 
 
 def fire_codes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

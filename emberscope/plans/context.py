@@ -65,11 +65,15 @@ class AreaTables:
     def incident_union(self) -> DataFrame:
         return incidents.incident_extracts_union(self.inputs.incidents_pre14, self.inputs.incidents_new)
 
+    @cached_property
+    def hot_addresses(self) -> list:
+        """Incident addresses holding a large share of timed incidents (usually none)."""
+        return skew.hot_keys(incidents.address_key_column(self.incident_union), incidents.ADDRESS_KEY)
+
     @cached_property
     def incidents_by_area(self) -> DataFrame:
-        hot = skew.hot_keys(incidents.address_key_column(self.incident_union), incidents.ADDRESS_KEY)
         return self._shared(incidents.incidents_by_area(self.incident_union, self.address_book, self.crosswalk,
-                                                        hot_addresses=hot))
+                                                        hot_addresses=self.hot_addresses))
 
     # -- panel --------------------------------------------------------------
     @cached_property

@@ -38,3 +38,16 @@ def test_salted_incident_join_equals_plain_join(spark, odd):
     salted = incidents.incidents_by_area(t.incident_union, t.address_book, t.crosswalk, hot_addresses=hot,
                                          buckets=4)
     assert normalized_rows(map(tuple, salted.collect())) == normalized_rows(map(tuple, plain.collect()))
+
+
+def test_salted_status_join_equals_plain_join(spark, odd):
+    from emberscope.operators import incidents
+    t = AreaTables(spark, odd)
+    keys = incidents.address_key_column(t.incident_union)
+    top = (keys.groupBy(incidents.ADDRESS_KEY).count().filter(F.col(incidents.ADDRESS_KEY).isNotNull())
+               .orderBy(F.col("count").desc()).limit(3).collect())
+    hot = [r[incidents.ADDRESS_KEY] for r in top]
+    for job in (incidents.unresolved_incidents, incidents.incident_resolution_rate):
+        plain = job(t.incident_union, t.address_book, t.crosswalk)
+        salted = job(t.incident_union, t.address_book, t.crosswalk, hot_addresses=hot)
+        assert normalized_rows(map(tuple, salted.collect())) == normalized_rows(map(tuple, plain.collect()))
