@@ -8,7 +8,7 @@ and that parcel's crosswalk row gives the area.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.functions import (code_starts_with_fire, parse_alarm_time, scrub_street,
@@ -129,9 +129,9 @@ def incident_duplicate_rows(incidents: DataFrame) -> DataFrame:
                      .filter(F.col("copies") >= 2))
 
 
-def timed_address_keys(incidents: DataFrame) -> DataFrame:
+def timed_address_keys(incidents: DataFrame, avenue_fix: bool = False) -> DataFrame:
     """Address-keyed incidents with a parsed alarm time and the fire label."""
-    keyed = with_address_keys(incidents)
+    keyed = with_address_keys(incidents, avenue_fix)
     return (keyed.withColumns({"alarm_time": parse_alarm_time(F.col("alm_dttm")),
                                "fire": code_starts_with_fire(F.col("inci_type"))})
                  .filter(F.col("alarm_time").isNotNull()))
@@ -182,17 +182,22 @@ def address_status(address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
                   .agg(F.max(has_area).alias("has_area")))
 
 
-def _with_status(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
+def _join_status(timed: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
                  hot_addresses: list | None = None, buckets: int = 16) -> DataFrame:
+    """Add ``has_area`` (null when the address is no residential address) to address-keyed rows."""
     hot = list(hot_addresses or [])
-    timed = skew.salt_rows(timed_address_keys(incidents).withColumn(ADDRESS_KEY, _address_key("street", "number")),
-                           ADDRESS_KEY, hot, buckets)
+    timed = skew.salt_rows(timed.withColumn(ADDRESS_KEY, _address_key("street", "number")), ADDRESS_KEY, hot, buckets)
     status = address_status(address_book, crosswalk).withColumn(
         ADDRESS_KEY, _address_key("PROPERTYADDRESS", "PROPERTYHOUSENUM"))
     status = skew.replicate_lookup(status.select(ADDRESS_KEY, "has_area"), ADDRESS_KEY, hot, buckets)
     return timed.join(status, [ADDRESS_KEY, skew.SALT], "left").drop(ADDRESS_KEY, skew.SALT)
 
 
+def _with_status(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
+                 hot_addresses: list | None = None, buckets: int = 16) -> DataFrame:
+    return _join_status(timed_address_keys(incidents), address_book, crosswalk, hot_addresses, buckets)
+
+
 def unresolved_incidents(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
                          hot_addresses: list | None = None) -> DataFrame:
     """Timed, address-keyed incidents that reach no residential area, with the reason."""
@@ -213,6 +218,32 @@ def incident_resolution_rate(incidents: DataFrame, address_book: DataFrame, cros
                    .withColumn("share", F.try_divide(F.col("resolved").cast("double"), F.col("rows"))))
 
 
+def normalized_street_type(c) -> Column:
+    """A street type stripped of spaces, with a trailing 'AV' written 'AVE'; '' when missing."""
+    return F.regexp_replace(F.coalesce(strip_spaces(c), F.lit("")), "AV$", "AVE")
+
+
+def resolution_by_street_type(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
+                              hot_addresses: list | None = None) -> DataFrame:
+    """Per normalized street type: timed address-keyed incident rows and how many resolve to an area.
+
+    ``resolved`` uses the address key as built; ``resolved_avenue_fix`` uses
+    the key with a trailing 'AV' type rewritten to 'AVE', so the difference
+    measures the incidents that rewrite would recover. Both keyings go
+    through one status join (stacked with a flag) and one partial aggregate.
+    """
+    stacked = [timed_address_keys(incidents, avenue_fix=fix)
+               .select(normalized_street_type(F.col("st_type")).alias("street_type"), "number", "street",
+                       F.lit(fix).alias("avenue_fix"))
+               for fix in (False, True)]
+    flagged = _join_status(stacked[0].unionByName(stacked[1]), address_book, crosswalk, hot_addresses)
+    resolved = F.coalesce(F.col("has_area"), F.lit(False))
+    return (flagged.groupBy("street_type")
+                   .agg(F.count_if(~F.col("avenue_fix")).alias("rows"),
+                        F.count_if(~F.col("avenue_fix") & resolved).alias("resolved"),
+                        F.count_if(F.col("avenue_fix") & resolved).alias("resolved_avenue_fix")))
+
+
 def fire_codes_by_year(by_area: DataFrame) -> DataFrame:
     """Resolved residential fires per calendar year and code, with the areas they touched."""
     return (by_area.filter(F.col("fire") == 1)
@@ -364,3 +395,28 @@ WITH {INCIDENTS_BY_AREA_CTE}
 SELECT CAST(year(alm_dttm) AS INTEGER) AS year, inci_type, count(*) AS incidents,
        count(DISTINCT (TRACTCE10, BLOCKCE10)) AS areas
 FROM incidents_by_area WHERE fire = 1 GROUP BY 1, 2"""
+
+RESOLUTION_BY_STREET_TYPE_SQL = f"""
+WITH {INCIDENT_UNION_CTE}, {CROSSWALK_CTE}, {ADDRESS_BOOK_CTE},
+address_status AS (
+  SELECT b.PROPERTYADDRESS, b.PROPERTYHOUSENUM,
+         bool_or(c.TRACTCE10 IS NOT NULL AND c.BLOCKCE10 IS NOT NULL) AS has_area
+  FROM residential_address_book b LEFT JOIN parcel_crosswalk c ON c.PIN = b.PARID
+  GROUP BY ALL),
+joined AS (
+  SELECT *, regexp_replace(coalesce({_strip_sql('st_type')}, ''), 'AV$', 'AVE') AS street_type,
+         {_strip_sql('number')} AS key_number,
+         {_strip_sql(f"coalesce({_strip_sql('st_prefix')}, '') || ' ' || {_SCRUB_SQL} || ' ' || coalesce({_strip_sql('st_type')}, '')")} AS j0,
+         {_strip_sql(f"coalesce({_strip_sql('st_prefix')}, '') || ' ' || {_SCRUB_SQL} || ' ' || regexp_replace(coalesce({_strip_sql('st_type')}, ''), 'AV$', 'AVE')")} AS j1
+  FROM incident_union WHERE street IS NOT NULL AND {ALARM_TIME_SQL_EXPR} IS NOT NULL),
+keyed AS (
+  SELECT street_type, key_number, string_split(j0, '/')[1] AS street0, string_split(j1, '/')[1] AS street1
+  FROM joined)
+SELECT k.street_type, count(*) AS rows,
+       count(*) FILTER (WHERE coalesce(s0.has_area, false)) AS resolved,
+       count(*) FILTER (WHERE coalesce(s1.has_area, false)) AS resolved_avenue_fix
+FROM keyed k
+LEFT JOIN address_status s0 ON s0.PROPERTYADDRESS = k.street0 AND s0.PROPERTYHOUSENUM = k.key_number
+LEFT JOIN address_status s1 ON s1.PROPERTYADDRESS = k.street1 AND s1.PROPERTYHOUSENUM = k.key_number
+WHERE k.key_number IS DISTINCT FROM '' AND k.street0 IS DISTINCT FROM ''
+GROUP BY 1"""

@@ -2,8 +2,9 @@
 
 Inspections are the largest input and one residential complex can hold a
 large share of them, so aggregations here always run with map-side partial
-aggregation, and the parcel joins rely on adaptive skew splitting of the
-hot parcel's partition rather than on any fixed broadcast.
+aggregation, and the parcel joins spread hot parcels' rows over several
+tasks (see :mod:`emberscope.operators.skew`) instead of relying on a fixed
+broadcast.
 """
 
 from __future__ import annotations
@@ -99,6 +100,30 @@ def violation_token_totals(by_area: DataFrame) -> DataFrame:
                    .groupBy("token").agg(F.count(F.lit(1)).alias("rows")))
 
 
+# Inspection results that open and close a violation.
+VIOLATIONS_FOUND = "Violations Found"
+ABATED = "Abated"
+
+
+def inspection_backlog_by_area(by_area: DataFrame) -> DataFrame:
+    """Per area and quarter with a timed residential inspection: violations found, abatements,
+    and the open balance (violations found minus abatements through that quarter).
+
+    Counts are partial aggregates per (quarter, area); the running balance is
+    a window per area, whose size is bounded by the number of quarters.
+    """
+    located = by_area.filter(F.col("INSPECTION_DATE").isNotNull() & F.col("TRACTCE10").isNotNull()
+                             & F.col("BLOCKCE10").isNotNull())
+    result = F.col("INSPECTION_RESULT")
+    per_quarter = (located.groupBy(quarter_end(F.col("INSPECTION_DATE")).alias("period"), *AREA)
+                          .agg(F.count_if(result == VIOLATIONS_FOUND).alias("violations_found"),
+                               F.count_if(result == ABATED).alias("abated")))
+    so_far = Window.partitionBy(*AREA).orderBy("period").rowsBetween(Window.unboundedPreceding,
+                                                                      Window.currentRow)
+    return per_quarter.withColumn("open_balance",
+                                  F.sum(F.col("violations_found") - F.col("abated")).over(so_far))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -167,3 +192,17 @@ WITH {INSPECTIONS_BY_AREA_CTE}, {VIOLATION_TOKENS_CTE}
 SELECT token, count(*) AS rows
 FROM (SELECT unnest(tokens) AS token FROM inspection_tokens)
 GROUP BY token"""
+
+INSPECTION_BACKLOG_BY_AREA_SQL = f"""
+WITH {INSPECTIONS_BY_AREA_CTE},
+per_quarter AS (
+  SELECT last_day(CAST(date_trunc('quarter', INSPECTION_DATE) AS DATE) + INTERVAL 2 MONTH) AS period,
+         TRACTCE10, BLOCKCE10,
+         count(*) FILTER (WHERE INSPECTION_RESULT = 'Violations Found') AS violations_found,
+         count(*) FILTER (WHERE INSPECTION_RESULT = 'Abated') AS abated
+  FROM inspections_by_area
+  WHERE INSPECTION_DATE IS NOT NULL AND TRACTCE10 IS NOT NULL AND BLOCKCE10 IS NOT NULL
+  GROUP BY ALL)
+SELECT *, CAST(sum(violations_found - abated) OVER (PARTITION BY TRACTCE10, BLOCKCE10 ORDER BY period
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS open_balance
+FROM per_quarter"""

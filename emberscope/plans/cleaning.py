@@ -167,3 +167,12 @@ def incident_resolution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_codes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.fire_codes_by_year(AreaTables(spark, data_dir).incidents_by_area)
+
+
+def inspection_backlog_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inspections.inspection_backlog_by_area(AreaTables(spark, data_dir).inspections_by_area)
+
+
+def resolution_by_street_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = AreaTables(spark, data_dir)
+    return incidents.resolution_by_street_type(t.incident_union, t.address_book, t.crosswalk, t.hot_addresses)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberscope.operators import census, metrics, model_matrix as mm
-from emberscope.operators.boosting import StumpBooster, StumpEnsemble
+from emberscope.operators.boosting import StumpBooster, StumpEnsemble, feature_weights
+from emberscope.operators.ranking import rank_descending
 from emberscope.operators.panel import AREA, CELL, HOLDOUT_CUTOFF, LABEL
 from emberscope.plans.context import AreaTables
 
@@ -68,6 +69,13 @@ class RiskModel:
     def report(self) -> DataFrame:
         return metrics.risk_report(self.predictions(), actual=LABEL, predicted="prediction")
 
+    def latest_quarter_ranking(self) -> DataFrame:
+        """Every area's score for the last panel quarter, ranked from the highest (rank 1)."""
+        latest = self.cells.agg(F.max("period").alias("latest")).first()["latest"]
+        rows = self.cells.filter(F.col("period") == F.lit(latest)).select(*CELL)
+        scored = self.ensemble.transform(rows, CELL, self.cell_features, AREA, self.area_features)
+        return rank_descending(scored.select(*CELL, "score"), "score", "rank")
+
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return RiskModel(AreaTables(spark, data_dir)).matrix()
@@ -92,3 +100,17 @@ def lagged_only_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_profile_over_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = AreaTables(spark, data_dir)
     return mm.profile_over_panel(t.area_profile, t.lagged_labels)
+
+
+def stump_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features drive the risk model: rounds and score spread per feature."""
+    return feature_weights(RiskModel(AreaTables(spark, data_dir)).ensemble.stumps_frame())
+
+
+def area_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas ranked by forecast fire risk for the last panel quarter.
+
+    Uses the lagged-only model (previous-quarter events and static area
+    features), so each score is known at the start of the quarter it ranks.
+    """
+    return RiskModel(AreaTables(spark, data_dir), lagged_only=True).latest_quarter_ranking()

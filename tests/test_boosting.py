@@ -141,3 +141,35 @@ def test_report_laws_on_real_tables(spark, sf0001):
     assert predictions.count() == predictions.select(*KEYS).distinct().count()
     stumps = m.ensemble.stumps_frame().collect()
     assert [s["round"] for s in stumps] == list(range(1, len(stumps) + 1))
+
+
+def test_feature_weights_match_the_stumps(spark, sf0001):
+    from emberscope.operators.boosting import feature_weights
+    m = model.RiskModel(AreaTables(spark, sf0001), rounds=6)
+    stumps = m.ensemble.stumps
+    want = {}
+    for s in stumps:
+        rounds, first, spread = want.get(s.feature, (0, s.round, 0.0))
+        want[s.feature] = (rounds + 1, min(first, s.round), spread + abs(s.value_above - s.value_below))
+    got = {r["feature"]: (r["rounds"], r["first_round"], r["spread"])
+           for r in feature_weights(m.ensemble.stumps_frame()).collect()}
+    assert set(got) == set(want)
+    for name, (rounds, first, spread) in want.items():
+        assert got[name][:2] == (rounds, first)
+        assert got[name][2] == pytest.approx(spread)
+
+
+def test_latest_quarter_ranking_laws(spark, sf0001):
+    m = model.RiskModel(AreaTables(spark, sf0001), rounds=6, lagged_only=True)
+    ranked = m.latest_quarter_ranking().collect()
+    latest = m.cells.agg({"period": "max"}).first()[0]
+    areas = m.cells.filter(m.cells.period == latest).count()
+    assert len(ranked) == areas and {r["period"] for r in ranked} == {latest}
+    scores = [r["score"] for r in ranked]
+    for r in ranked:
+        assert r["rank"] == 1 + sum(1 for s in scores if s > r["score"])
+    # Each score equals the ensemble's own sum of stump values for that area.
+    scored = m.ensemble.transform(m.cells.filter(m.cells.period == latest).select(*KEYS), KEYS,
+                                  m.cell_features, AREA, m.area_features)
+    want = {tuple(r[k] for k in AREA): r["score"] for r in scored.collect()}
+    assert {tuple(r[k] for k in AREA): r["score"] for r in ranked} == pytest.approx(want)
