@@ -22,12 +22,20 @@ MAX_HOT_KEYS = 100
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = 100_000) -> list:
-    """Keys of ``df`` holding at least ``share`` of its rows and at least ``min_rows`` rows."""
-    total = df.count()
-    floor = max(int(total * share), min_rows)
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    top = counts.filter(F.col("n") >= floor).orderBy(F.col("n").desc()).limit(MAX_HOT_KEYS)
-    return [r[key] for r in top.collect()]
+    """Keys of ``df`` holding at least ``share`` of its rows and at least ``min_rows`` rows.
+
+    One scan: the per-key counts (a partial aggregate) are kept while their
+    sum gives the total and a filter on them gives the hot keys.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        floor = max(int(total * share), min_rows)
+        top = (counts.filter(F.col(key).isNotNull() & (F.col("n") >= floor))
+                     .orderBy(F.col("n").desc()).limit(MAX_HOT_KEYS))
+        return [r[key] for r in top.collect()]
+    finally:
+        counts.unpersist()
 
 
 def salt_rows(df: DataFrame, key: str, hot: list, buckets: int) -> DataFrame:
