@@ -140,7 +140,7 @@ def timed_address_keys(incidents: DataFrame, avenue_fix: bool = False) -> DataFr
 ADDRESS_KEY = "_address"
 
 
-def _address_key(street: str, number: str):
+def address_key(street: str, number: str):
     """One join key for (street, number); null when either part is null, so it never matches."""
     return F.concat(F.col(street), F.lit("\u0000"), F.col(number))
 
@@ -159,10 +159,10 @@ def incidents_by_area(incidents: DataFrame, address_book: DataFrame, crosswalk:
     hot = list(hot_addresses or [])
     events = (timed_address_keys(incidents)
               .select(F.col("alarm_time").alias("alm_dttm"), "inci_type", "fire",
-                      _address_key("street", "number").alias(ADDRESS_KEY))
+                      address_key("street", "number").alias(ADDRESS_KEY))
               .distinct())
     lookup = (address_areas(address_book, crosswalk)
-              .select(_address_key("PROPERTYADDRESS", "PROPERTYHOUSENUM").alias(ADDRESS_KEY), *AREA))
+              .select(address_key("PROPERTYADDRESS", "PROPERTYHOUSENUM").alias(ADDRESS_KEY), *AREA))
     events = skew.salt_rows(events, ADDRESS_KEY, hot, buckets)
     lookup = skew.replicate_lookup(lookup, ADDRESS_KEY, hot, buckets)
     matched = events.join(lookup, [ADDRESS_KEY, skew.SALT], "inner")
@@ -171,7 +171,7 @@ def incidents_by_area(incidents: DataFrame, address_book: DataFrame, crosswalk:
 
 def address_key_column(incidents: DataFrame) -> DataFrame:
     """The address join key of every timed, address-keyed incident, for hot-key detection."""
-    return timed_address_keys(incidents).select(_address_key("street", "number").alias(ADDRESS_KEY))
+    return timed_address_keys(incidents).select(address_key("street", "number").alias(ADDRESS_KEY))
 
 
 def address_status(address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -186,9 +186,9 @@ def _join_status(timed: DataFrame, address_book: DataFrame, crosswalk: DataFrame
                  hot_addresses: list | None = None, buckets: int = 16) -> DataFrame:
     """Add ``has_area`` (null when the address is no residential address) to address-keyed rows."""
     hot = list(hot_addresses or [])
-    timed = skew.salt_rows(timed.withColumn(ADDRESS_KEY, _address_key("street", "number")), ADDRESS_KEY, hot, buckets)
+    timed = skew.salt_rows(timed.withColumn(ADDRESS_KEY, address_key("street", "number")), ADDRESS_KEY, hot, buckets)
     status = address_status(address_book, crosswalk).withColumn(
-        ADDRESS_KEY, _address_key("PROPERTYADDRESS", "PROPERTYHOUSENUM"))
+        ADDRESS_KEY, address_key("PROPERTYADDRESS", "PROPERTYHOUSENUM"))
     status = skew.replicate_lookup(status.select(ADDRESS_KEY, "has_area"), ADDRESS_KEY, hot, buckets)
     return timed.join(status, [ADDRESS_KEY, skew.SALT], "left").drop(ADDRESS_KEY, skew.SALT)
 

@@ -3,8 +3,8 @@
 The jobs are written for adaptive query execution: joins against lookups
 start as shuffle joins and are turned into broadcast joins at run time only
 when the measured side is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``,
-and skewed join partitions (one parcel holding a large share of all
-inspections, for example) are split by the skew-join rule.
+and skewed join partitions are split by the skew-join rule, behind the
+explicit hot-key salting of the parcel and address joins.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ JOB_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming de-duplication state lives in RocksDB (disk-backed), not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

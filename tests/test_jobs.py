@@ -70,8 +70,12 @@ def test_streaming_batches_do_not_change_the_result(spark, sf0001):
     t = AreaTables(spark, sf0001)
     lookup = address_areas(t.address_book, t.crosswalk)
     out = fresh_dir()
+    # Salt the three busiest addresses so the split join path is exercised too.
+    keys = incidents.address_key_column(t.incident_union)
+    hot = [r[incidents.ADDRESS_KEY] for r in keys.groupBy(incidents.ADDRESS_KEY).count()
+           .filter(F.col(incidents.ADDRESS_KEY).isNotNull()).orderBy(F.col("count").desc()).limit(3).collect()]
     run_incident_stream(spark, f"{landing}/incoming/*.parquet", lookup, f"{out}/sink", f"{out}/ck",
-                        files_per_batch=2)
+                        files_per_batch=2, hot_addresses=hot)
     got = spark.read.parquet(f"{out}/sink")
     assert_same_rows(got.select("alm_dttm", "inci_type", "fire", "TRACTCE10", "BLOCKCE10"),
                      duckdb_for(sf0001), incidents.INCIDENTS_BY_AREA_SQL)
