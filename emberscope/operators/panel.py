@@ -138,6 +138,33 @@ def lagged_periods(label_panel: DataFrame) -> DataFrame:
     return following.join(periods, "period", "left_semi")
 
 
+def pruned_feature_cells(cells: DataFrame, min_total: int = MIN_FEATURE_TOTAL) -> DataFrame:
+    """The feature cells whose feature total reaches ``min_total``; the label is always kept."""
+    kept = feature_pruning_report(cells, min_total).filter("kept").select("feature")
+    # Only the non-label features go through the semi-join.
+    return (cells.filter(F.col("feature") == LABEL)
+                 .unionByName(cells.filter(F.col("feature") != LABEL).join(kept, "feature", "left_semi")))
+
+
+def next_quarter_features(label_panel: DataFrame, cells: DataFrame, last_period,
+                          min_total: int = MIN_FEATURE_TOTAL) -> DataFrame:
+    """Previous-quarter features of the quarter after ``last_period`` (the panel's last quarter).
+
+    Rows have the shape of :func:`event_feature_panel`: the pruned features
+    of ``last_period`` moved one quarter forward as ``prev_value``, with
+    ``value`` 0 because the quarter has not happened yet. Pruning is the
+    panel's own, and only universe areas of the label panel appear.
+    """
+    last = F.lit(last_period).cast("date")
+    areas = label_panel.filter(F.col("period") == last).select(*AREA)
+    return (pruned_feature_cells(cells, min_total)
+            .filter(F.col("period") == last)
+            .join(areas, AREA, "left_semi")
+            .select(next_quarter_end(F.col("period")).alias("period"), *AREA, "feature",
+                    F.lit(0.0).alias("value"), F.col("value").alias("prev_value"))
+            .filter(F.col("prev_value") != 0))
+
+
 def event_feature_panel(label_panel: DataFrame, cells: DataFrame,
                         min_total: int = MIN_FEATURE_TOTAL) -> DataFrame:
     """Pruned long-form features with their previous-quarter values.
@@ -146,10 +173,7 @@ def event_feature_panel(label_panel: DataFrame, cells: DataFrame,
     summed per (cell, feature): one partial aggregate instead of a self-join.
     Only cells whose preceding quarter is a panel period appear.
     """
-    kept = feature_pruning_report(cells, min_total).filter("kept").select("feature")
-    # The label is always kept; only the other features go through the semi-join.
-    pruned = (cells.filter(F.col("feature") == LABEL)
-                   .unionByName(cells.filter(F.col("feature") != LABEL).join(kept, "feature", "left_semi")))
+    pruned = pruned_feature_cells(cells, min_total)
     current = pruned.select(*CELL, "feature", "value", F.lit(0.0).alias("prev_value"))
     shifted = pruned.select(next_quarter_end(F.col("period")).alias("period"), *AREA, "feature",
                             F.lit(0.0).alias("value"), F.col("value").alias("prev_value"))

@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberscope.operators import census, metrics, model_matrix as mm
+from emberscope.functions import next_quarter_end
+from emberscope.operators import census, metrics, model_matrix as mm, panel
 from emberscope.operators.boosting import StumpBooster, StumpEnsemble, feature_weights
 from emberscope.operators.ranking import rank_descending
 from emberscope.operators.panel import AREA, CELL, HOLDOUT_CUTOFF, LABEL
@@ -74,7 +75,40 @@ class RiskModel:
         latest = self.cells.agg(F.max("period").alias("latest")).first()["latest"]
         rows = self.cells.filter(F.col("period") == F.lit(latest)).select(*CELL)
         scored = self.ensemble.transform(rows, CELL, self.cell_features, AREA, self.area_features)
-        return rank_descending(scored.select(*CELL, "score"), "score", "rank")
+        return rank_descending(scored.select(*CELL, "score"), "score", "rank").select(*CELL, "score", "rank")
+
+
+class NextQuarterForecast:
+    """Scores every area for the quarter after the panel's last one.
+
+    The lagged-only model is fitted on every panel quarter (there is no
+    holdout: all labelled history trains the forecast), and the features of
+    the forecast quarter are the last quarter's events, moved one quarter
+    forward, plus the static area features.
+    """
+
+    def __init__(self, tables: AreaTables, rounds: int = ROUNDS):
+        self.tables = tables
+        self.last_period = tables.label_panel.agg(F.max("period").alias("last")).first()["last"]
+        cutoff = self.last_period.isoformat() if self.last_period is not None else HOLDOUT_CUTOFF
+        self.model = RiskModel(tables, cutoff=cutoff, rounds=rounds, lagged_only=True)
+
+    def features(self) -> DataFrame:
+        upcoming = panel.next_quarter_features(self.tables.label_panel, self.tables.feature_cells,
+                                               self.last_period)
+        return mm.cell_features(upcoming, lagged_only=True)
+
+    def rows(self) -> DataFrame:
+        last = F.lit(self.last_period).cast("date")
+        return (self.tables.label_panel.filter(F.col("period") == last)
+                    .select(next_quarter_end(F.col("period")).alias("period"), *AREA))
+
+    def forecast(self) -> DataFrame:
+        """``(period, area, score, prediction, rank)``; rank 1 is the highest score."""
+        m = self.model
+        scored = m.ensemble.transform(self.rows(), CELL, self.features(), AREA, m.area_features)
+        ranked = rank_descending(scored.select(*CELL, "score", "prediction"), "score", "rank")
+        return ranked.select(*CELL, "score", "prediction", "rank")
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +148,13 @@ def area_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     features), so each score is known at the start of the quarter it ranks.
     """
     return RiskModel(AreaTables(spark, data_dir), lagged_only=True).latest_quarter_ranking()
+
+
+def next_quarter_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area's forecast fire-risk score and rank for the quarter after the panel ends.
+
+    The list an inspection team would plan the coming quarter from: the
+    lagged-only model fitted on all panel quarters, applied to the last
+    quarter's events.
+    """
+    return NextQuarterForecast(AreaTables(spark, data_dir)).forecast()

@@ -173,3 +173,51 @@ def test_latest_quarter_ranking_laws(spark, sf0001):
                                   m.cell_features, AREA, m.area_features)
     want = {tuple(r[k] for k in AREA): r["score"] for r in scored.collect()}
     assert {tuple(r[k] for k in AREA): r["score"] for r in ranked} == pytest.approx(want)
+
+
+def test_next_quarter_forecast_matches_hand_scoring(spark, sf0001):
+    import datetime as _dt
+    from emberscope.operators.panel import MIN_FEATURE_TOTAL
+    t = AreaTables(spark, sf0001)
+    f = model.NextQuarterForecast(t, rounds=6)
+    last = f.last_period
+    assert last == t.label_panel.agg({"period": "max"}).first()[0]
+    month = last.month + 4
+    target = _dt.date(last.year + (month > 12), (month - 1) % 12 + 1, 1) - _dt.timedelta(days=1)
+    # The model trains on every lagged panel quarter.
+    assert f.model.train_cells().count() == f.model.cells.count()
+
+    # Brute force: totals over all cells decide pruning; the last quarter's kept cells become *_prev.
+    cells = t.feature_cells.collect()
+    totals = {}
+    for r in cells:
+        totals[r["feature"]] = totals.get(r["feature"], 0.0) + r["value"]
+    kept = {k for k, v in totals.items() if k == "fire" or v >= MIN_FEATURE_TOTAL}
+    areas = {tuple(r[k] for k in AREA) for r in t.label_panel.filter(t.label_panel.period == last).collect()}
+    want_cells = {}
+    for r in cells:
+        key = tuple(r[k] for k in AREA)
+        if r["period"] == last and r["feature"] in kept and key in areas and r["value"] != 0:
+            want_cells.setdefault(key, {})[r["feature"] + "_prev"] = r["value"]
+    got_cells = {}
+    for r in f.features().collect():
+        assert r["period"] == target
+        got_cells.setdefault(tuple(r[k] for k in AREA), {})[r["feature"]] = r["value"]
+    assert got_cells == want_cells
+
+    area_feats = {}
+    for r in f.model.area_features.collect():
+        area_feats.setdefault(tuple(r[k] for k in AREA), {})[r["feature"]] = r["value"]
+    stumps = f.model.ensemble.stumps
+    rows = f.forecast().collect()
+    assert len(rows) == len(areas) and {tuple(r[k] for k in AREA) for r in rows} == areas
+    for r in rows:
+        key = tuple(r[k] for k in AREA)
+        x = {**area_feats.get(key, {}), **want_cells.get(key, {})}
+        score = sum(s.value_below if x.get(s.feature, 0.0) <= s.threshold else s.value_above for s in stumps)
+        assert r["period"] == target
+        assert r["score"] == pytest.approx(score)
+        assert r["prediction"] == int(r["score"] > 0)
+    scores = [r["score"] for r in rows]
+    for r in rows:
+        assert r["rank"] == 1 + sum(1 for s in scores if s > r["score"])
