@@ -140,10 +140,11 @@ def lagged_periods(label_panel: DataFrame) -> DataFrame:
 
 def pruned_feature_cells(cells: DataFrame, min_total: int = MIN_FEATURE_TOTAL) -> DataFrame:
     """The feature cells whose feature total reaches ``min_total``; the label is always kept."""
-    kept = feature_pruning_report(cells, min_total).filter("kept").select("feature")
-    # Only the non-label features go through the semi-join.
-    return (cells.filter(F.col("feature") == LABEL)
-                 .unionByName(cells.filter(F.col("feature") != LABEL).join(kept, "feature", "left_semi")))
+    others = cells.filter(F.col("feature") != LABEL)
+    # One row per feature: small, so adaptive execution broadcasts it to the semi-join.
+    kept = (others.groupBy("feature").agg(F.sum("value").cast("bigint").alias("total"))
+                  .filter(F.col("total") >= min_total).select("feature"))
+    return cells.filter(F.col("feature") == LABEL).unionByName(others.join(kept, "feature", "left_semi"))
 
 
 def next_quarter_features(label_panel: DataFrame, cells: DataFrame, last_period,
@@ -169,15 +170,20 @@ def event_feature_panel(label_panel: DataFrame, cells: DataFrame,
                         min_total: int = MIN_FEATURE_TOTAL) -> DataFrame:
     """Pruned long-form features with their previous-quarter values.
 
-    The lag is a union of each cell with a copy shifted one quarter forward,
-    summed per (cell, feature): one partial aggregate instead of a self-join.
-    Only cells whose preceding quarter is a panel period appear.
+    The lag pairs each cell with a copy shifted one quarter forward, both
+    made in one pass over the pruned cells, and sums them per (cell,
+    feature): one partial aggregate instead of a self-join. Only cells whose
+    preceding quarter is a panel period appear.
     """
     pruned = pruned_feature_cells(cells, min_total)
-    current = pruned.select(*CELL, "feature", "value", F.lit(0.0).alias("prev_value"))
-    shifted = pruned.select(next_quarter_end(F.col("period")).alias("period"), *AREA, "feature",
-                            F.lit(0.0).alias("value"), F.col("value").alias("prev_value"))
-    both = current.unionByName(shifted).join(lagged_periods(label_panel), "period", "left_semi")
+    as_is = F.struct(F.col("period").alias("period"), F.col("value").alias("value"),
+                     F.lit(0.0).alias("prev_value"))
+    shifted = F.struct(next_quarter_end(F.col("period")).alias("period"), F.lit(0.0).alias("value"),
+                       F.col("value").alias("prev_value"))
+    # At most one row per calendar quarter of the panel span, so it is broadcast
+    # rather than shuffling the feature rows by quarter (a handful of keys).
+    both = (pruned.select(*AREA, "feature", F.inline(F.array(as_is, shifted)))
+                  .join(F.broadcast(lagged_periods(label_panel)), "period", "left_semi"))
     summed = both.groupBy(*CELL, "feature").agg(F.sum("value").alias("value"),
                                                 F.sum("prev_value").alias("prev_value"))
     return summed.filter((F.col("value") != 0) | (F.col("prev_value") != 0))
