@@ -3,9 +3,8 @@
 When one key holds a large share of the big side (a residential complex
 with a tenth or more of all inspections), a plain shuffle join sends all of
 its rows to one task. Here the few hot keys are found with a partial
-aggregate, their big-side rows are spread over ``buckets`` salt values by a
-hash of the row, and only the hot keys' lookup rows are copied once per
-bucket. Every other key joins exactly as before, with salt 0. The result is
+aggregate, their big-side rows are spread over ``buckets`` salt values at
+random, and only the hot keys' lookup rows are copied once per bucket. Every other key joins exactly as before, with salt 0. The result is
 the same join; only the task that does the work changes.
 """
 
@@ -38,11 +37,17 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int =
         counts.unpersist()
 
 
-def salt_rows(df: DataFrame, key: str, hot: list, buckets: int) -> DataFrame:
-    """Add ``_salt``: a row hash modulo ``buckets`` for hot keys, 0 for every other key."""
+def salt_rows(df: DataFrame, key: str, hot: list, buckets: int, seed: int = 17) -> DataFrame:
+    """Add ``_salt``: a random bucket in ``[0, buckets)`` for hot keys, 0 for every other key.
+
+    The bucket is drawn per row rather than hashed from the row, so exact
+    copies of one row spread too. Any bucket is right: a hot key's lookup
+    rows sit in every bucket, so each row meets them exactly once whichever
+    it draws, also when a task is rerun and draws again.
+    """
     if not hot:
         return df.withColumn(SALT, F.lit(0))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)).cast("int")
+    spread = F.least(F.floor(F.rand(seed) * buckets), F.lit(buckets - 1)).cast("int")
     return df.withColumn(SALT, F.when(F.col(key).isin(hot), spread).otherwise(F.lit(0)))
 
 

@@ -51,3 +51,16 @@ def test_salted_status_join_equals_plain_join(spark, odd):
         plain = job(t.incident_union, t.address_book, t.crosswalk)
         salted = job(t.incident_union, t.address_book, t.crosswalk, hot_addresses=hot)
         assert normalized_rows(map(tuple, salted.collect())) == normalized_rows(map(tuple, plain.collect()))
+
+
+def test_copies_of_one_row_spread_over_buckets(spark):
+    # Made-up rows: one hot key made only of identical copies, plus one cold key.
+    big = spark.createDataFrame([("hot", 1)] * 400 + [("cold", 2)], "k string, v int")
+    salted = skew.salt_rows(big, "k", ["hot"], buckets=8)
+    hot_salts = {r[skew.SALT] for r in salted.filter("k = 'hot'").collect()}
+    assert len(hot_salts) > 1 and hot_salts <= set(range(8))
+    assert {r[skew.SALT] for r in salted.filter("k = 'cold'").collect()} == {0}
+    lookup = skew.replicate_lookup(spark.createDataFrame([("hot", "a"), ("cold", "b")], "k string, name string"),
+                                   "k", ["hot"], buckets=8)
+    joined = salted.join(lookup, ["k", skew.SALT], "inner")
+    assert joined.count() == 401
