@@ -55,8 +55,13 @@ def block_group_of_parcel(parcels: DataFrame) -> DataFrame:
 
 
 def is_residential(assessments_col=None):
+    """True when the state class is exactly ``RESIDENTIAL``; null for a null class.
+
+    Used only in filters and ``count_if``, which both treat null as not
+    residential. Kept as a plain equality so it reaches the Parquet scan.
+    """
     c = F.col("STATEDESC") if assessments_col is None else assessments_col
-    return F.coalesce(c == RESIDENTIAL, F.lit(False))
+    return c == RESIDENTIAL
 
 
 def residential_assessments(assessments: DataFrame) -> DataFrame:
