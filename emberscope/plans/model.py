@@ -1,4 +1,4 @@
-"""Model-stage jobs: the model matrix, boosting fit and prediction, and holdout reports."""
+"""Model-stage jobs: the model matrix, boosting fit and prediction, holdout reports, rankings and the next-quarter forecast."""
 
 from __future__ import annotations
 
