@@ -1,61 +1,46 @@
-"""Token ids of a byte-level BPE tokenizer, with repeated pieces looked up.
-
-The tokenizer splits a text into pieces before it merges bytes, and merges
-never cross a piece. So the ids of a text are those of its pieces, and each
-distinct piece needs the tokenizer only once per worker.
-"""
+"""Token ids of a byte-level BPE tokenizer, read from its file of merge ranks."""
 
 from __future__ import annotations
 
+import base64
 import os
 from functools import cache
 
 import numpy as np
-import regex
-from tokenizers import Tokenizer
+import tiktoken
 
-PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-MAX_CACHED = 400_000  # distinct pieces remembered by a worker before it starts afresh
-MAX_CACHED_CHARS = 64  # longer pieces are rare and encoded each time
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"  # its id follows the ranks
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+def tokenizer_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, exactly as the tokenizer does without special tokens added."""
+@cache
+def _encoding(path: str) -> tiktoken.Encoding:
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PIECES, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
+
+
+class TextEncoder:
+    """Encodes texts to little-endian unsigned 32-bit ids. The end-of-text string in a text stands for its own id."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.encoding = _encoding(path)
 
-    def _direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def ids(self, text: str) -> list[int]:
+        if END_OF_TEXT in text:
+            return self.encoding.encode(text, allowed_special="all")
+        return self.encoding.encode_ordinary(text)
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):  # the strings of special tokens stand for themselves
-            return self._direct(text)
-        pieces = PIECES.findall(text)
-        known = self.known
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            if len(known) > MAX_CACHED:
-                known.clear()
-            out = []
-            for piece in pieces:
-                ids = known.get(piece)
-                if ids is None:
-                    ids = self._direct(piece)
-                    if len(piece) <= MAX_CACHED_CHARS:
-                        known[piece] = ids
-                out.append(ids)
-            return b"".join(out)
+        return np.array(self.ids(text), dtype="<u4").tobytes()
 
 
 @cache
-def encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path)
+def encoder(path: str) -> TextEncoder:
+    return TextEncoder(path)
