@@ -92,7 +92,7 @@ def _article(draw: random.Random) -> str:
     return _element(draw.choice(ARTICLE), "main", "".join(parts))
 
 
-def labelled_pages(pages: int = 500, seed: int = 5) -> list[str]:
+def labelled_pages(pages: int = 800, seed: int = 5) -> list[str]:
     """Random pages with labels; the same for the same arguments."""
     draw = random.Random(seed)
     out = []
