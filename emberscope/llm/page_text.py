@@ -156,7 +156,7 @@ def _log_add(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
 
 
-def train(pages: list[str], steps: int = 150, penalty: float = 0.0002) -> BlockField:
+def train(pages: list[str], steps: int = 300, penalty: float = 0.0002) -> BlockField:
     """Fit the field to pages whose elements carry labels, by gradient ascent on the likelihood of all labellings."""
     sequences = [s for s in map(leaf_blocks, pages) if s]
     features = [[(*path, *text_features(text, linked)) for text, path, linked, _ in s] for s in sequences]

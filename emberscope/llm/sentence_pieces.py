@@ -28,6 +28,7 @@ SPACE = "\u2581"  # stands for a space inside pieces
 NO_PAIR = np.iinfo(np.int32).max
 CHAR = 1 << 21  # exceeds every symbol: pieces first, then code points without a piece
 WORDS_KEPT = 200_000  # distinct words whose ids a task remembers before it starts anew
+TOGETHER = 1_000_000  # characters of text that are encoded at once; a longer text comes alone
 
 
 class _Words(dict):
@@ -77,7 +78,8 @@ class PieceModel:
         inside = "" if any("\n" in p for p in ids) else "\n"
         if any(SPACE in p.lstrip(SPACE) for p in ids):
             raise ValueError("pieces that go on after a space aren't supported")
-        self.words = re.compile(f"{SPACE}*[^{SPACE}{inside}]+|{SPACE}+" + "|\n" * bool(inside))
+        self.char_ids[ord(" ")] = self.char_ids[ord(SPACE)]  # texts keep their spaces, as these take less memory
+        self.words = re.compile(f" *[^ {inside}]+| +" + "|\n" * bool(inside))
 
         spelled = [b"" if model.is_control(i) else bytes([int(p[3:5], 16)]) if model.is_byte(i)
                    else " \u2047 ".encode() if model.is_unknown(i) else p.replace(SPACE, " ").encode()
@@ -161,7 +163,7 @@ class PieceModel:
             self._forget()
         before = len(self.known)
         number = self.known.__getitem__
-        words = [np.fromiter(map(number, self.words.findall(SPACE + t.replace(" ", SPACE))), dtype=np.int64)
+        words = [np.fromiter(map(number, self.words.findall(" " + t.replace(SPACE, " "))), dtype=np.int64)
                  if t else np.zeros(0, dtype=np.int64) for t in texts]
         fresh = list(self.known)[before:]
         if fresh:
@@ -189,23 +191,27 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_texts(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text",
+                 decoded: str | None = None) -> DataFrame:
     """``(key, ids)`` per row: the piece ids of the whole text, without begin or end ids.
 
-    A null or empty text has no ids. Repeated rows stay.
+    A null or empty text has no ids. Repeated rows stay. ``decoded`` names a
+    further column for the text that the ids spell.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_slices(batch, "text"):
+            for start, texts in text_slices(batch, "text", TOGETHER):
                 ids, counts = piece_model(model).encode(texts)
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(texts)), pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))],
-                    names=["key", "ids"])
+                columns = {"key": batch.column(0).slice(start, len(texts)),
+                           "ids": pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))}
+                if decoded:
+                    columns[decoded] = pa.array(piece_model(model).decode(ids, counts), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = rows.select("key").schema.add("ids", T.ArrayType(T.IntegerType()))
-    return rows.mapInArrow(encode, schema).withColumnRenamed("key", key)
+    return rows.mapInArrow(encode, schema.add(decoded, "string") if decoded else schema).withColumnRenamed("key", key)
 
 
 def decode_ids(encoded: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -226,7 +232,7 @@ def decode_ids(encoded: DataFrame, model: str, ids: str = "ids", text: str = "te
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document with digests of its ids and of the text decoded from them."""
     model = tokenizer_file("piece_bpe_32k.model")
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), model), model)
+    decoded = encode_texts(read_table(spark, data_dir, "documents"), model, decoded="text")
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
