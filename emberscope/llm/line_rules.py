@@ -5,9 +5,9 @@ once; what follows works on hashes and counts.
 
 A line counts as boilerplate of a host when many of the host's documents
 hold it *and* those documents differ otherwise. Copies of one text share all
-their lines too, but they also share a sketch (the smallest hash of their
-five-word windows), so their lines don't count as boilerplate; removing
-copies is the task of near-duplicate detection.
+their lines too, but they also share most of their sketches (the smallest and
+largest hashes of their five-word windows), so their lines don't count as
+boilerplate; removing copies is the task of near-duplicate detection.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 LINE_MIN_DOCUMENTS = 5  # a line in fewer documents of its host is never boilerplate
 LINE_MAX_SHARE = 0.005  # share of a host's documents that may hold a line
-LINE_MIN_VARIETY = 0.5  # distinct sketches per document that mark a line as boilerplate
+LINE_MIN_VARIETY = 0.5  # distinct values of some sketch, per document, that mark a line as boilerplate
 MIN_REMAINING_SHARE = 0.2  # a document keeping less of its words without boilerplate is depleted
 
 
@@ -78,7 +78,7 @@ def row_key(key: str, text: str, host: str) -> Column:
 
 
 def document_profiles(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """Per document: counts for the base rules, a sketch, and its lines as hash and word count.
+    """Per document: counts for the base rules, four sketches, and its lines as hash and word count.
 
     A null text is empty; documents without a host form a host of their own.
     """
@@ -93,7 +93,9 @@ def document_profiles(docs: DataFrame, key: str = "doc_id", text: str = "text",
         (F.length("body") - F.length(_without(F.col("body"), SYMBOLS))).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         repeated_words(F.col("windows")).alias("n_repeat_words"),
-        F.coalesce(F.array_min("windows"), F.xxhash64("body")).alias("sketch"),
+        F.transform(F.array(*[pick(F.filter("windows", lambda h: h % 2 == 0 if even else h % 2 != 0))
+                              for pick in (F.array_min, F.array_max) for even in (True, False)]),
+                    lambda h: F.coalesce(h, F.xxhash64("body"))).alias("sketches"),
         F.transform("lines", lambda l: F.struct(
             normalised_line_hash(l).alias("line"), F.size(words_of(l)).alias("n"))).alias("lines"))
 
@@ -101,16 +103,17 @@ def document_profiles(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def boilerplate_lines(profiles: DataFrame, min_documents: int = LINE_MIN_DOCUMENTS,
                       max_share: float = LINE_MAX_SHARE, min_variety: float = LINE_MIN_VARIETY) -> DataFrame:
     """``(host, line)`` of the lines above their host's limit. A document counts once for each of its lines."""
-    held = profiles.select("host", "sketch", F.explode(
+    held = profiles.select("host", "sketches", F.explode(
         F.array_distinct(F.transform("lines", lambda l: l["line"]))).alias("line"))
-    per_line = (held.groupBy("host", "line", "sketch").agg(F.count(F.lit(1)).alias("n"))
-                    .groupBy("host", "line").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("sketches"))
-                    .filter(F.col("documents") >= min_documents))
     hosts = profiles.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    return (per_line.join(hosts, "host")
-                    .filter((F.col("documents") > max_share * F.col("host_documents"))
-                            & (F.col("sketches") >= min_variety * F.col("documents")))
-                    .select("host", "line"))
+    frequent = (held.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+                    .filter(F.col("documents") >= min_documents).join(hosts, "host")
+                    .filter(F.col("documents") > max_share * F.col("host_documents")).drop("host_documents"))
+    # A sketch may fall into the shared line itself, so the most varied of the four counts.
+    values = held.join(frequent, ["host", "line"]).select(
+        "host", "line", "documents", F.posexplode("sketches").alias("at", "sketch")).distinct()
+    varied = values.groupBy("host", "line", "documents", "at").agg(F.count(F.lit(1)).alias("found"))
+    return varied.filter(F.col("found") >= min_variety * F.col("documents")).select("host", "line").distinct()
 
 
 def judge_documents(profiles: DataFrame) -> DataFrame:
