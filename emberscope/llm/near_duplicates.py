@@ -13,8 +13,8 @@ Steps, all on hashes:
 3. In each table cell, every class is compared with a few centres of the cell, full set
    against full set. Confirmed pairs are links, and links form components.
 4. Classes of one cell that are still in different components are compared
-   with each other, so that no link is lost to the choice of centres. Pairs
-   inside a component are never formed.
+   where they share one of their rarest shingles, as similar sets must, so that
+   no link is lost to the choice of centres. Pairs inside a component are never formed.
 """
 
 from __future__ import annotations
@@ -158,6 +158,30 @@ def _pair(x: Column, y: Column) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def rare_shingle_pairs(members: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Pairs ``(a, b)`` of ``members`` (node, label) with different labels that may be similar enough.
+
+    Sets are ordered by how many members hold a shingle, rarest first. Two
+    sets that share ``percent`` of their union also share one of the first
+    ``100 - percent`` percent of each set. A passage in many texts comes last
+    in this order, so it brings no pairs together.
+    """
+    size = F.size("shingles").cast("bigint")
+    held = sets.join(members, "node").select("node", "label", size.alias("n"), F.explode("shingles").alias("shingle"))
+    shared = write_and_reread(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1"),
+                              "shared-shingles")
+    ordered = held.join(shared, "shingle").groupBy("node", "label", "n").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("order"))
+    first = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.size("order"))
+    keys = write_and_reread(ordered.select("node", "label", "n", F.explode(
+        F.slice("order", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))["shingle"]).alias("shingle")), "rare-shingles")
+    split = keys.groupBy("shingle").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo < hi")
+    keys = write_and_reread(keys.join(split.select("shingle"), "shingle"), "rare-shingles")
+    other = keys.select("shingle", F.col("node").alias("other"), F.col("label").alias("other_label"), F.col("n").alias("m"))
+    near = (F.col("label") < F.col("other_label")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+    return keys.join(other, "shingle").filter(near).select(*_pair(F.col("node"), F.col("other")))
+
+
 def link_components(cells: DataFrame, sets: DataFrame, percent: int = PERCENT, centres: int = CENTRES,
                     rounds: int = ROUNDS) -> DataFrame:
     """``(node, label)`` of all nodes with a link, from comparisons within table cells."""
@@ -175,8 +199,7 @@ def link_components(cells: DataFrame, sets: DataFrame, percent: int = PERCENT, c
             pairs = (members.join(centre, "cell").filter(F.col("label") != F.col("centre.label"))
                             .select(*_pair(F.col("node"), F.col("centre.node"))))
         else:
-            other = members.select("cell", F.col("node").alias("other"), F.col("label").alias("other_label"))
-            pairs = members.join(other, "cell").filter("label < other_label").select(*_pair(F.col("node"), F.col("other")))
+            pairs = rare_shingle_pairs(members.select("node", "label").distinct(), sets, percent)
         pairs = pairs.distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
