@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace at either end of a value (space, tab, newline, vertical tab,
-# form feed, carriage return), removed the way Python's ``str.strip`` does.
-_EDGE_SPACE = r"^\s+|\s+$"
+# Unicode white space at either end of a value, no-break spaces included.
+_EDGE_SPACE = r"(?U)\A\s+|\s+\z"
 
 # Street scrubbing steps, applied in this order: city tags ", PGH" and ", P",
-# then any remaining comma, then a unit marker "#" with everything after it.
-STREET_SCRUB_STEPS = (", PGH", ", P", ",", "#.*")
+# then any remaining comma, then a unit marker "#" with everything after it, line breaks included.
+STREET_SCRUB_STEPS = (", PGH", ", P", ",", "(?s)#.*")
 
 # Separator between violations in one inspection's VIOLATION text.
 VIOLATION_SEPARATOR = " :: "

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberscope.functions import block_group_from_label, is_block_group_label, tract_from_label
+from emberscope.functions import block_group_from_label, is_block_group_label, numeric_value, tract_from_label
 
 AREA = ["TRACTCE10", "BLOCKCE10"]
 ID_COLUMNS = ("geo_id", "geo_id2", "geo_display_label")
@@ -94,7 +94,7 @@ def census_estimates_long(census: dict[str, DataFrame]) -> DataFrame:
               .select("source", "code", "label"))
     values = _long_values(census, estimates_only=True)
     return (values.join(F.broadcast(labels), ["source", "code"], "inner")
-                  .select(*AREA, "source", "label", F.col("raw").try_cast("double").alias("estimate")))
+                  .select(*AREA, "source", "label", numeric_value(F.col("raw")).alias("estimate")))
 
 
 def census_areas(census: dict[str, DataFrame]) -> DataFrame:
@@ -118,7 +118,7 @@ def census_value_quality(census: dict[str, DataFrame]) -> DataFrame:
     values = _long_values(census, estimates_only=False)
     return (values.groupBy("source", "code")
                   .agg(F.count(F.lit(1)).alias("rows"),
-                       F.count_if(F.col("raw").try_cast("double").isNull()).alias("non_numeric")))
+                       F.count_if(numeric_value(F.col("raw")).isNull()).alias("non_numeric")))
 
 
 # ---------------------------------------------------------------------------

@@ -25,9 +25,9 @@ class AreaTables:
     lineage, and a lost executor re-reads the files rather than recomputing.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, file_format: str = "parquet"):
         self.spark = spark
-        self.inputs = Inputs(spark, data_dir)
+        self.inputs = Inputs(spark, data_dir, file_format)
 
     @staticmethod
     def _shared(df: DataFrame) -> DataFrame:

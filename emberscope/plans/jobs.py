@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ AREA_TABLES = ("area_profile", "inspections_by_area", "incidents_by_area")
 def default_output_root(spark: SparkSession, data_dir: str, job: str) -> str:
     """A stable folder for one job over one data folder, under the shared checkpoint root."""
     slug = re.sub(r"[^A-Za-z0-9_.-]+", "_", os.path.basename(os.path.normpath(data_dir)))
+    slug += f"-{zlib.crc32(os.path.normpath(data_dir).encode()):08x}"  # folders of one name stay apart
     return job_output_dir(spark, f"{job}/{slug}")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -59,9 +60,17 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw input table from ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_raw(spark: SparkSession, root: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Read one raw input table from ``<root>/<name>.parquet`` or ``.csv`` with its declared schema.
+
+    CSV files have a header. Their columns are found by name, in any order and
+    among others; text is kept as it is spelled, and empty fields are null.
+    """
+    path, schema = f"{root.rstrip('/')}/{name}.{file_format}", RAW_SCHEMAS[name]
+    if file_format == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    rows = spark.read.csv(path, header=True, multiLine=True, escape='"', quote='"', emptyValue="", nullValue=None)
+    return rows.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema])
 
 
 class Inputs:
@@ -72,12 +81,13 @@ class Inputs:
     rows the downstream query needs.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.file_format = file_format
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        return read_raw(self.spark, self.root, name, self.file_format)
 
     @cached_property
     def parcels(self) -> DataFrame:

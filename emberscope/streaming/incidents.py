@@ -19,7 +19,7 @@ from emberscope.operators import skew
 from emberscope.operators.incidents import ADDRESS_KEY, AREA, address_key, timed_address_keys
 from emberscope.operators.parcels import address_areas
 from emberscope.plans.context import AreaTables
-from emberscope.plans.jobs import default_output_root
+from emberscope.session import new_run_dir
 from emberscope.sources.tables import RAW_SCHEMAS
 
 OUTPUT_COLUMNS = ["alm_dttm", "inci_type", "fire", *AREA]
@@ -42,7 +42,7 @@ def resolve_incident_stream(stream: DataFrame, lookup: DataFrame, hot_addresses:
 
 
 def run_incident_stream(spark: SparkSession, source_pattern: str, lookup: DataFrame, sink_dir: str,
-                        checkpoint_dir: str, files_per_batch: int = 1, hot_addresses: list | None = None) -> None:
+                        checkpoint_dir: str, files_per_batch: int = 1000, hot_addresses: list | None = None) -> None:
     """Process every file matching ``source_pattern`` that the checkpoint has not seen, then stop."""
     stream = (spark.readStream.schema(RAW_SCHEMAS["incidents_new"])
                    .option("maxFilesPerTrigger", files_per_batch)
@@ -58,8 +58,13 @@ def run_incident_stream(spark: SparkSession, source_pattern: str, lookup: DataFr
 
 
 def streaming_incidents_by_area(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream both incident extracts of ``data_dir`` through the resolver and return the sink table."""
-    out_dir = (out_dir or default_output_root(spark, data_dir, "streaming_incidents")).rstrip("/")
+    """Stream both incident extracts of ``data_dir`` through the resolver and return the sink table.
+
+    Every run starts afresh in a folder of its own. A caller who names
+    ``out_dir`` resumes the run in it: files that it has read before aren't
+    read again, so the folder belongs to one input whose files only grow in number.
+    """
+    out_dir = (out_dir or new_run_dir(spark, "streaming-incidents")).rstrip("/")
     tables = AreaTables(spark, data_dir)
     lookup = address_areas(tables.address_book, tables.crosswalk)
     pattern = f"{data_dir.rstrip('/')}/incidents_{{pre14,new}}.parquet"
