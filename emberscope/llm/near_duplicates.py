@@ -172,13 +172,20 @@ def rare_shingle_pairs(members: DataFrame, sets: DataFrame, percent: int = PERCE
                               "shared-shingles")
     ordered = held.join(shared, "shingle").groupBy("node", "label", "n").agg(
         F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("order"))
-    first = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.size("order"))
-    keys = write_and_reread(ordered.select("node", "label", "n", F.explode(
-        F.slice("order", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))["shingle"]).alias("shingle")), "rare-shingles")
+    alone = F.col("n") - F.size("order")  # shingles without another holder come before all others
+    first = F.floor(F.col("n") * (100 - percent) / 100) + 1 - alone
+    keys = ordered.select("node", "label", "n", alone.alias("alone"), F.posexplode(
+        F.slice("order", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))["shingle"]).alias("at", "shingle"))
+    left = F.col("n") - F.col("alone") - F.col("at")
+    keys = write_and_reread(keys.select("node", "label", "n", "shingle", left.alias("left")),
+                            "rare-shingles")
     split = keys.groupBy("shingle").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo < hi")
     keys = write_and_reread(keys.join(split.select("shingle"), "shingle"), "rare-shingles")
-    other = keys.select("shingle", F.col("node").alias("other"), F.col("label").alias("other_label"), F.col("n").alias("m"))
-    near = (F.col("label") < F.col("other_label")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+    other = keys.select("shingle", F.col("node").alias("other"), F.col("label").alias("other_label"), F.col("n").alias("m"),
+                        F.col("left").alias("other_left"))
+    # At the first shingle that two sets share, no more can be common than what is left from there on.
+    near = (F.col("label") < F.col("other_label")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (
+        (100 + percent) * F.least("left", "other_left") >= percent * (F.col("n") + F.col("m")))
     return keys.join(other, "shingle").filter(near).select(*_pair(F.col("node"), F.col("other")))
 
 
