@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from emberscope.functions import (code_starts_with_fire, parse_alarm_time, scrub_street,
                                   strip_spaces)
-from emberscope.operators import skew
 from emberscope.operators.parcels import CROSSWALK_CTE, ADDRESS_BOOK_CTE, address_areas
 from emberscope.sources.tables import INCIDENT_COLUMNS
 
@@ -145,35 +144,24 @@ def address_key(street: str, number: str):
     return F.concat(F.col(street), F.lit("\u0000"), F.col(number))
 
 
-def incidents_by_area(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
-                      hot_addresses: list | None = None, buckets: int = 16) -> DataFrame:
+def incidents_by_area(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Residential incidents resolved to areas: one row per distinct (time, code, fire, area).
 
     Both sides are reduced before the join: incidents to distinct (time,
     code, fire, street, number), which removes repeated rows and the overlap
     between extracts, and the lookup to distinct (street, number, area).
     The final ``distinct`` then merges equal events at two parcels of one area.
-    Addresses in ``hot_addresses`` (values of :func:`address_key_column`) are
-    spread over ``buckets`` tasks.
     """
-    hot = list(hot_addresses or [])
     events = (timed_address_keys(incidents)
               .select(F.col("alarm_time").alias("alm_dttm"), "inci_type", "fire",
                       address_key("street", "number").alias(ADDRESS_KEY))
               .distinct())
     lookup = (address_areas(address_book, crosswalk)
               .select(address_key("PROPERTYADDRESS", "PROPERTYHOUSENUM").alias(ADDRESS_KEY), *AREA))
-    events = skew.salt_rows(events, ADDRESS_KEY, hot, buckets)
-    lookup = skew.replicate_lookup(lookup, ADDRESS_KEY, hot, buckets)
-    matched = events.join(lookup, [ADDRESS_KEY, skew.SALT], "inner")
+    matched = events.join(lookup, ADDRESS_KEY, "inner")
     return matched.select("alm_dttm", "inci_type", "fire", *AREA).distinct()
 
 
-def address_key_column(incidents: DataFrame) -> DataFrame:
-    """The address join key of every timed, address-keyed incident, for hot-key detection."""
-    return timed_address_keys(incidents).select(address_key("street", "number").alias(ADDRESS_KEY))
-
-
 def address_status(address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per distinct residential address: whether any of its parcels reaches a full area key."""
     joined = address_book.join(crosswalk, address_book["PARID"] == crosswalk["PIN"], "left")
@@ -182,36 +170,30 @@ def address_status(address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
                   .agg(F.max(has_area).alias("has_area")))
 
 
-def _join_status(timed: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
-                 hot_addresses: list | None = None, buckets: int = 16) -> DataFrame:
+def _join_status(timed: DataFrame, address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Add ``has_area`` (null when the address is no residential address) to address-keyed rows."""
-    hot = list(hot_addresses or [])
-    timed = skew.salt_rows(timed.withColumn(ADDRESS_KEY, address_key("street", "number")), ADDRESS_KEY, hot, buckets)
+    timed = timed.withColumn(ADDRESS_KEY, address_key("street", "number"))
     status = address_status(address_book, crosswalk).withColumn(
         ADDRESS_KEY, address_key("PROPERTYADDRESS", "PROPERTYHOUSENUM"))
-    status = skew.replicate_lookup(status.select(ADDRESS_KEY, "has_area"), ADDRESS_KEY, hot, buckets)
-    return timed.join(status, [ADDRESS_KEY, skew.SALT], "left").drop(ADDRESS_KEY, skew.SALT)
+    return timed.join(status.select(ADDRESS_KEY, "has_area"), ADDRESS_KEY, "left").drop(ADDRESS_KEY)
 
 
-def _with_status(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
-                 hot_addresses: list | None = None, buckets: int = 16) -> DataFrame:
-    return _join_status(timed_address_keys(incidents), address_book, crosswalk, hot_addresses, buckets)
+def _with_status(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    return _join_status(timed_address_keys(incidents), address_book, crosswalk)
 
 
-def unresolved_incidents(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
-                         hot_addresses: list | None = None) -> DataFrame:
+def unresolved_incidents(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Timed, address-keyed incidents that reach no residential area, with the reason."""
-    flagged = _with_status(incidents, address_book, crosswalk, hot_addresses)
+    flagged = _with_status(incidents, address_book, crosswalk)
     reason = (F.when(F.col("has_area").isNull(), F.lit("no_address"))
               .when(~F.col("has_area"), F.lit("no_area")))
     return (flagged.withColumn("reason", reason).filter(F.col("reason").isNotNull())
                    .select("call_no", "number", "street", "reason"))
 
 
-def incident_resolution_rate(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
-                             hot_addresses: list | None = None) -> DataFrame:
+def incident_resolution_rate(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per extract and alarm year: timed address-keyed rows and how many resolve to an area."""
-    flagged = _with_status(incidents, address_book, crosswalk, hot_addresses)
+    flagged = _with_status(incidents, address_book, crosswalk)
     return (flagged.groupBy("extract", F.year("alarm_time").alias("year"))
                    .agg(F.count(F.lit(1)).alias("rows"),
                         F.count_if(F.coalesce(F.col("has_area"), F.lit(False))).alias("resolved"))
@@ -223,8 +205,7 @@ def normalized_street_type(c) -> Column:
     return F.regexp_replace(F.coalesce(strip_spaces(c), F.lit("")), "AV$", "AVE")
 
 
-def resolution_by_street_type(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
-                              hot_addresses: list | None = None) -> DataFrame:
+def resolution_by_street_type(incidents: DataFrame, address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per normalized street type: timed address-keyed incident rows and how many resolve to an area.
 
     ``resolved`` uses the address key as built; ``resolved_avenue_fix`` uses
@@ -236,7 +217,7 @@ def resolution_by_street_type(incidents: DataFrame, address_book: DataFrame, cro
                .select(normalized_street_type(F.col("st_type")).alias("street_type"), "number", "street",
                        F.lit(fix).alias("avenue_fix"))
                for fix in (False, True)]
-    flagged = _join_status(stacked[0].unionByName(stacked[1]), address_book, crosswalk, hot_addresses)
+    flagged = _join_status(stacked[0].unionByName(stacked[1]), address_book, crosswalk)
     resolved = F.coalesce(F.col("has_area"), F.lit(False))
     return (flagged.groupBy("street_type")
                    .agg(F.count_if(~F.col("avenue_fix")).alias("rows"),

@@ -2,9 +2,8 @@
 
 Inspections are the largest input and one residential complex can hold a
 large share of them, so aggregations here always run with map-side partial
-aggregation, and the parcel joins spread hot parcels' rows over several
-tasks (see :mod:`emberscope.operators.skew`) instead of relying on a fixed
-broadcast.
+aggregation, and inspections meet their parcels' areas in a single join,
+in which adaptive execution can split such a parcel over several tasks.
 """
 
 from __future__ import annotations
@@ -13,36 +12,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberscope.functions import parse_inspection_time, quarter_end, next_quarter_end, violation_tokens
-from emberscope.operators import skew
-from emberscope.operators.parcels import CROSSWALK_CTE, ADDRESS_BOOK_CTE
+from emberscope.operators.parcels import CROSSWALK_CTE, ADDRESS_BOOK_CTE, residential_parcel_areas
 
 AREA = ["TRACTCE10", "BLOCKCE10"]
 
 
-def inspections_by_area(inspections: DataFrame, address_book: DataFrame, crosswalk: DataFrame,
-                        hot_parcels: list | None = None, buckets: int = 16) -> DataFrame:
+def inspections_by_area(inspections: DataFrame, address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Inspections of residential parcels with parsed dates and their area (null when unmapped).
 
     One row per (inspection, address-book row with that parcel, crosswalk row
     with that parcel); a parcel listed twice doubles its inspections, as the
     record matching demands. Repeated inspection rows are kept.
-
-    ``hot_parcels`` (see :func:`emberscope.operators.skew.hot_keys`) are
-    parcels holding a large share of all inspections; their rows are spread
-    over ``buckets`` tasks for both parcel joins instead of landing in one.
     """
-    hot = list(hot_parcels or [])
-    ins = skew.salt_rows(inspections.select("PARCEL", "INSPECTION_DATE", "INSPECTION_RESULT", "VIOLATION"),
-                         "PARCEL", hot, buckets)
-    residential = skew.replicate_lookup(address_book.select(F.col("PARID")), "PARID", hot, buckets)
-    matched = (ins.join(residential, skew.salted_condition(ins, residential, "PARCEL", "PARID"), "inner")
-                  .drop(residential[skew.SALT]))
-    lookup = skew.replicate_lookup(crosswalk, "PIN", hot, buckets)
-    located = matched.join(lookup, skew.salted_condition(matched, lookup, "PARCEL", "PIN"), "left")
+    located = inspections.join(residential_parcel_areas(address_book, crosswalk), "PARCEL", "inner")
     return located.select(parse_inspection_time(F.col("INSPECTION_DATE")).alias("INSPECTION_DATE"),
                           "INSPECTION_RESULT", "VIOLATION", *AREA)
 
 
+def residential_inspection_range(inspections: DataFrame, address_book: DataFrame) -> DataFrame:
+    """The first and last ``INSPECTION_DATE`` of every inspected residential parcel.
+
+    Holds the same earliest and latest date as :func:`inspections_by_area`, from two columns of
+    the inspections and one row per parcel in the join.
+    """
+    time = parse_inspection_time(F.col("INSPECTION_DATE"))
+    per_parcel = inspections.groupBy("PARCEL").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    return (per_parcel.join(address_book, per_parcel["PARCEL"] == address_book["PARID"], "left_semi")
+                      .select(F.explode(F.array("first", "last")).alias("INSPECTION_DATE")))
+
+
 def inspection_dates_parsed(inspections: DataFrame) -> DataFrame:
     """Each inspection's date text with its parsed timestamp (null when unreadable)."""
     return inspections.select("CASE_NUMBER", "INSPECTION_DATE",
@@ -80,18 +78,24 @@ def most_inspected_parcels(inspections: DataFrame, top: int = 10) -> DataFrame:
 
 
 def area_inspection_summary(by_area: DataFrame) -> DataFrame:
-    """Per area: inspections, those with a violation, and the violation held by most rows."""
+    """Per area: inspections, those with a violation, and the violation held by most rows.
+
+    Every inspection counts once under a null token and once under each of its violations, so one
+    pass over the inspections gives all three.
+    """
     located = (by_area.filter(F.col("TRACTCE10").isNotNull() & F.col("BLOCKCE10").isNotNull())
-                      .withColumn("tokens", violation_tokens(F.col("VIOLATION"))))
-    counts = located.groupBy(*AREA).agg(
-        F.count(F.lit(1)).alias("inspections"),
-        F.count_if(F.size("tokens") > 0).alias("with_violation"))
-    per_token = (located.select(*AREA, F.explode("tokens").alias("token"))
-                        .groupBy(*AREA, "token").agg(F.count(F.lit(1)).alias("n")))
+                      .select(*AREA, violation_tokens(F.col("VIOLATION")).alias("tokens")))
+    per_token = (located.select(*AREA, (F.size("tokens") > 0).alias("violated"),
+                                F.explode(F.concat(F.array(F.lit(None).cast("string")), "tokens")).alias("token"))
+                        .groupBy(*AREA, "token")
+                        .agg(F.count(F.lit(1)).alias("n"), F.count_if("violated").alias("violated")))
+    every = F.col("token").isNull()
     # Highest count first, then the smallest token: the minimum of (-n, token).
-    best = per_token.groupBy(*AREA).agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "token")).alias("best"))
-    return (counts.join(best, AREA, "left")
-                  .select(*AREA, "inspections", "with_violation", F.col("best.token").alias("top_violation")))
+    best = F.min(F.when(~every, F.struct((-F.col("n")).alias("neg_n"), "token")))
+    return (per_token.groupBy(*AREA)
+                     .agg(F.max(F.when(every, F.col("n"))).alias("inspections"),
+                          F.max(F.when(every, F.col("violated"))).alias("with_violation"),
+                          best["token"].alias("top_violation")))
 
 
 def violation_token_totals(by_area: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Model inputs in long form: per-cell panel features and per-area static features.
+"""Model inputs: per-cell panel features and per-area static features, in long form or one row per cell.
 
 Cells are the lagged panel rows (quarters whose previous quarter is in the
 panel). Per-cell features are the event features of the quarter and their
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberscope.operators.panel import AREA, CELL, LABEL, HOLDOUT_CUTOFF, PANEL_CTE
+from emberscope.operators.panel import AREA, CELL, LABEL, HOLDOUT_CUTOFF, PANEL_CTE, split_name
 from emberscope.operators.profile import ENCODED_CATEGORIES, MEASURE_COLUMNS
 
 PREV_SUFFIX = "_prev"
@@ -56,22 +56,30 @@ def area_features(profile: DataFrame, estimates_long: DataFrame) -> DataFrame:
     return out.filter(F.col("value").isNotNull() & (F.col("value") != 0))
 
 
-def split_column(cutoff: str = HOLDOUT_CUTOFF):
-    return F.when(F.col("period") <= F.lit(cutoff).cast("date"), F.lit("train")).otherwise(F.lit("test"))
+def _feature_map():
+    """The features of one group as a map from name to value, in the order of their names."""
+    return F.map_from_entries(F.array_sort(F.collect_list(F.struct("feature", "value"))))
 
 
 def model_matrix(cells: DataFrame, cell_feats: DataFrame, area_feats: DataFrame,
                  cutoff: str = HOLDOUT_CUTOFF) -> DataFrame:
-    """The full matrix in long form: one row per (cell, nonzero feature), with split and label.
+    """The training and test matrix: one row per cell with its split, label and ``features``.
 
-    Area features are attached to each of the area's cells here, for
-    readers that want one table; training itself keeps them keyed by area.
+    ``features`` is a sparse row, a map from feature name to nonzero value, empty for a cell
+    without any. It holds the cell's own features and those of its area. One cell's map is
+    bounded by the number of features, so no group grows with the data.
     """
-    labelled = cells.select(*CELL, split_column(cutoff).alias("split"), LABEL)
-    per_cell = labelled.join(cell_feats, CELL, "inner")
-    per_area = labelled.join(area_feats, AREA, "inner")
-    cols = [*CELL, "split", LABEL, "feature", "value"]
-    return per_cell.select(*cols).unionByName(per_area.select(*cols))
+    # One shuffle by cell serves both groupings. The first adds up features whose names coincide.
+    own = (cell_feats.repartition(*CELL)
+                     .groupBy(*CELL, "feature").agg(F.sum("value").alias("value"))
+                     .groupBy(*CELL).agg(_feature_map().alias("own")))
+    static = area_feats.groupBy(*AREA).agg(_feature_map().alias("static"))
+    none = F.create_map().cast("map<string,double>")
+    return (cells.select(*CELL, split_name(cutoff).alias("split"), LABEL)
+                 .join(own, CELL, "left")
+                 .join(static, AREA, "left")
+                 .select(*CELL, "split", LABEL,
+                         F.map_concat(F.coalesce("own", none), F.coalesce("static", none)).alias("features")))
 
 
 def profile_over_panel(profile: DataFrame, lagged: DataFrame) -> DataFrame:

@@ -65,40 +65,44 @@ def quarter_label_panel(incidents_by_area: DataFrame, inspections_by_area: DataF
                 .select(*CELL, F.coalesce(F.col("hit"), F.lit(0)).cast("int").alias(LABEL)))
 
 
+def _nonfire_cells(incidents_by_area: DataFrame, universe: DataFrame) -> DataFrame:
+    """Incidents per (quarter, universe area, non-fire code), counted before the areas are looked up."""
+    return (incidents_by_area.filter((F.col("fire") == 0) & F.col("inci_type").isNotNull())
+            .groupBy(quarter_end(F.col("alm_dttm")).alias("period"), *AREA, "inci_type")
+            .agg(F.count(F.lit(1)).alias("incidents"))
+            .join(universe, AREA, "left_semi"))
+
+
 def nonfire_code_panel(incidents_by_area: DataFrame, universe: DataFrame) -> DataFrame:
     """Distinct (quarter, area, code) of non-fire incidents in universe areas."""
-    nonfire = incidents_by_area.filter((F.col("fire") == 0) & F.col("inci_type").isNotNull())
-    return (nonfire.join(universe, AREA, "left_semi")
-                   .select(quarter_end(F.col("alm_dttm")).alias("period"), *AREA, "inci_type")
-                   .distinct())
+    return _nonfire_cells(incidents_by_area, universe).select(*CELL, "inci_type")
 
 
 def nonfire_code_totals(incidents_by_area: DataFrame, universe: DataFrame) -> DataFrame:
     """Per non-fire code: the area-quarters where it occurred and its resolved incidents."""
-    nonfire = (incidents_by_area.filter((F.col("fire") == 0) & F.col("inci_type").isNotNull())
-                                .join(universe, AREA, "left_semi"))
-    incidents = nonfire.groupBy("inci_type").agg(F.count(F.lit(1)).alias("incidents"))
-    cells = (nonfire_code_panel(incidents_by_area, universe)
-             .groupBy("inci_type").agg(F.count(F.lit(1)).alias("cells")))
-    return cells.join(incidents, "inci_type", "inner").select("inci_type", "cells", "incidents")
+    return (_nonfire_cells(incidents_by_area, universe)
+            .groupBy("inci_type")
+            .agg(F.count(F.lit(1)).alias("cells"), F.sum("incidents").alias("incidents")))
 
 
 def inspection_count_panel(inspections_by_area: DataFrame, universe: DataFrame) -> DataFrame:
     """Per quarter and universe area, the count of each inspection result and violation.
 
     Results and violation tokens are exploded together into one
-    ``(kind, value)`` column so a single partial aggregate counts both.
+    ``(kind, value)`` column so a single partial aggregate counts both; only
+    the counts meet the universe.
     """
-    rows = (inspections_by_area
-            .filter(F.col("INSPECTION_DATE").isNotNull())
-            .join(universe, AREA, "left_semi"))
     result = F.array(F.struct(F.lit("result").alias("kind"), F.col("INSPECTION_RESULT").alias("value")))
     violations = F.transform(violation_tokens(F.col("VIOLATION")),
                              lambda t: F.struct(F.lit("violation").alias("kind"), t.alias("value")))
-    items = rows.select(quarter_end(F.col("INSPECTION_DATE")).alias("period"), *AREA,
-                        F.inline(F.concat(result, violations)))
+    items = (inspections_by_area
+             .filter(F.col("INSPECTION_DATE").isNotNull())
+             .select(quarter_end(F.col("INSPECTION_DATE")).alias("period"), *AREA,
+                     F.inline(F.concat(result, violations))))
     return (items.filter(F.col("value").isNotNull())
-                 .groupBy(*CELL, "kind", "value").agg(F.count(F.lit(1)).alias("count")))
+                 .groupBy(*CELL, "kind", "value").agg(F.count(F.lit(1)).alias("count"))
+                 .join(universe, AREA, "left_semi")
+                 .select(*CELL, "kind", "value", "count"))
 
 
 def feature_cells(label_panel: DataFrame, code_panel: DataFrame, count_panel: DataFrame) -> DataFrame:
@@ -258,9 +262,6 @@ def prior_fire_score(label_panel: DataFrame, quarters: int = 4) -> DataFrame:
     return label_panel.withColumn("score", F.coalesce(F.sum(LABEL).over(w), F.lit(0)).cast("int"))
 
 
-# ---------------------------------------------------------------------------
-# Reference SQL (DuckDB). These build on the cleaning CTEs of the other modules.
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB). These build on the cleaning fragments of the other modules.
 

@@ -36,8 +36,11 @@ def parcel_crosswalk(parcels: DataFrame) -> DataFrame:
     Drops null PINs, ``' '``, ``'COMMON GROUND'`` and PINs containing ``'County'``;
     keeps repeated PINs, so a parcel straddling two block groups maps to both.
     """
+    pin = F.col("PIN")
+    # Plain comparisons, so that the scan can skip the rejected rows itself.
     return (parcels
-            .filter(_reject_reason(F.col("PIN")).isNull())
+            .filter(pin.isNotNull() & (pin != PLACEHOLDER_PINS[0]) & (pin != PLACEHOLDER_PINS[1])
+                    & ~pin.contains(COUNTY_MARK))
             .select("PIN", "TRACTCE10", leading_digit(F.col("BLOCKCE10")).alias("BLOCKCE10")))
 
 
@@ -93,6 +96,18 @@ def address_areas(address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
             .distinct())
 
 
+def residential_parcel_areas(address_book: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """(PARCEL, area) of residential parcels, with a null area for a parcel outside the crosswalk.
+
+    One row per pair of an address-book row and a crosswalk row of the parcel. Rebalancing them
+    lets adaptive execution split a busy parcel when an event table is joined with this lookup: it
+    only splits joins whose two inputs are both freshly shuffled.
+    """
+    return (address_book.join(crosswalk, address_book["PARID"] == crosswalk["PIN"], "left")
+                        .select(F.col("PARID").alias("PARCEL"), *AREA)
+                        .hint("rebalance"))
+
+
 def duplicate_parcel_records(assessments: DataFrame) -> DataFrame:
     """Parcel ids with two or more assessment rows and whether they disagree on residential status."""
     return (assessments

@@ -157,12 +157,12 @@ def incidents_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     t = AreaTables(spark, data_dir)
-    return incidents.unresolved_incidents(t.incident_union, t.address_book, t.crosswalk, t.hot_addresses)
+    return incidents.unresolved_incidents(t.incident_union, t.address_book, t.crosswalk)
 
 
 def incident_resolution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     t = AreaTables(spark, data_dir)
-    return incidents.incident_resolution_rate(t.incident_union, t.address_book, t.crosswalk, t.hot_addresses)
+    return incidents.incident_resolution_rate(t.incident_union, t.address_book, t.crosswalk)
 
 
 def fire_codes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,4 +175,4 @@ def inspection_backlog_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolution_by_street_type(spark: SparkSession, data_dir: str) -> DataFrame:
     t = AreaTables(spark, data_dir)
-    return incidents.resolution_by_street_type(t.incident_union, t.address_book, t.crosswalk, t.hot_addresses)
+    return incidents.resolution_by_street_type(t.incident_union, t.address_book, t.crosswalk)

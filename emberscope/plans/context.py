@@ -11,15 +11,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberscope.operators import census, incidents, inspections, panel, parcels, profile, skew
+from emberscope.operators import census, incidents, inspections, panel, parcels, profile
 from emberscope.sources.tables import Inputs
 
 
 class AreaTables:
     """The cleaned area-level tables and the quarterly panel for one data folder.
 
-    Tables that several later steps read (the three area tables and the
-    label panel) are checkpointed on first use into the folder named by
+    Tables that several later steps read (the area profile, the incidents by
+    area and the label panel) are checkpointed on first use into the folder named by
     ``spark.checkpoint.dir``. Each is then computed once per job, later plans
     start from the written files instead of repeating the whole cleaning
     lineage, and a lost executor re-reads the files rather than recomputing.
@@ -57,23 +57,21 @@ class AreaTables:
 
     @cached_property
     def inspections_by_area(self) -> DataFrame:
-        hot = skew.hot_keys(self.inputs.inspections.select("PARCEL"), "PARCEL")
-        return self._shared(inspections.inspections_by_area(self.inputs.inspections, self.address_book,
-                                                            self.crosswalk, hot_parcels=hot))
+        # Every job reads it once, so it stays a plan and each job scans only the columns it needs.
+        return inspections.inspections_by_area(self.inputs.inspections, self.address_book, self.crosswalk)
 
     @cached_property
-    def incident_union(self) -> DataFrame:
-        return incidents.incident_extracts_union(self.inputs.incidents_pre14, self.inputs.incidents_new)
+    def inspection_range(self) -> DataFrame:
+        """Inspection dates that include the earliest and the latest one of ``inspections_by_area``."""
+        return inspections.residential_inspection_range(self.inputs.inspections, self.address_book)
 
     @cached_property
-    def hot_addresses(self) -> list:
-        """Incident addresses holding a large share of timed incidents (usually none)."""
-        return skew.hot_keys(incidents.address_key_column(self.incident_union), incidents.ADDRESS_KEY)
+    def incident_union(self) -> DataFrame:
+        return incidents.incident_extracts_union(self.inputs.incidents_pre14, self.inputs.incidents_new)
 
     @cached_property
     def incidents_by_area(self) -> DataFrame:
-        return self._shared(incidents.incidents_by_area(self.incident_union, self.address_book, self.crosswalk,
-                                                        hot_addresses=self.hot_addresses))
+        return self._shared(incidents.incidents_by_area(self.incident_union, self.address_book, self.crosswalk))
 
     # -- panel --------------------------------------------------------------
     @cached_property
@@ -82,7 +80,7 @@ class AreaTables:
 
     @cached_property
     def label_panel(self) -> DataFrame:
-        return self._shared(panel.quarter_label_panel(self.incidents_by_area, self.inspections_by_area,
+        return self._shared(panel.quarter_label_panel(self.incidents_by_area, self.inspection_range,
                                                       self.universe))
 
     @cached_property
@@ -125,6 +123,10 @@ class StoredAreaTables(AreaTables):
     def inspections_by_area(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.tables_dir}/inspections_by_area")
 
+    @cached_property
+    def inspection_range(self) -> DataFrame:
+        return self.inspections_by_area.select("INSPECTION_DATE")
+
     @cached_property
     def incidents_by_area(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.tables_dir}/incidents_by_area")

@@ -57,8 +57,17 @@ def area_tables_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _row_counts(spark, paths)
 
 
-def _same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _compare_copy(original: DataFrame, copy: DataFrame) -> tuple[int, bool]:
+    """The rows of ``copy``, and whether both tables hold the same rows equally often.
+
+    Rows of one table count up and those of the other down, so one shuffle settles it.
+    """
+    balance = (original.withColumn("_copy", F.lit(0)).unionByName(copy.withColumn("_copy", F.lit(1)))
+               .groupBy(*original.columns)
+               .agg(F.sum("_copy").alias("copies"), F.count(F.lit(1)).alias("rows")))
+    found = balance.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"),
+                        F.count_if(F.col("rows") != 2 * F.col("copies")).alias("unequal")).first()
+    return found["rows"], found["unequal"] == 0
 
 
 def area_tables_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,11 +76,11 @@ def area_tables_csv_export(spark: SparkSession, data_dir: str, out_dir: str | No
     tables = AreaTables(spark, data_dir)
     results = []
     for name in AREA_TABLES:
-        df = getattr(tables, name)
+        df = getattr(tables, name).checkpoint(eager=True)  # written, then compared
         path = f"{out_dir.rstrip('/')}/{name}"
         write_area_csv(df, path)
         back = read_area_csv(spark, path, df.schema)
-        results.append((name, back.count(), _same_multiset(df, back)))
+        results.append((name, *_compare_copy(df, back)))
     return spark.createDataFrame(results, "table string, rows bigint, read_back_equal boolean")
 
 

@@ -3,8 +3,7 @@
 The jobs are written for adaptive query execution: joins against lookups
 start as shuffle joins and are turned into broadcast joins at run time only
 when the measured side is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``,
-and skewed join partitions are split by the skew-join rule, behind the
-explicit hot-key salting of the parcel and address joins.
+and skewed join partitions are split by the skew-join rule.
 """
 
 from __future__ import annotations

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberscope.operators import skew
 from emberscope.operators.incidents import ADDRESS_KEY, AREA, address_key, timed_address_keys
 from emberscope.operators.parcels import address_areas
 from emberscope.plans.context import AreaTables
@@ -25,29 +24,22 @@ from emberscope.sources.tables import RAW_SCHEMAS
 OUTPUT_COLUMNS = ["alm_dttm", "inci_type", "fire", *AREA]
 
 
-def resolve_incident_stream(stream: DataFrame, lookup: DataFrame, hot_addresses: list | None = None,
-                            buckets: int = 16) -> DataFrame:
-    """Streaming incidents -> distinct (time, code, fire, area) rows.
-
-    Addresses in ``hot_addresses`` (found on the historical extracts) are
-    spread over ``buckets`` tasks in every micro-batch's join.
-    """
-    hot = list(hot_addresses or [])
+def resolve_incident_stream(stream: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Streaming incidents -> distinct (time, code, fire, area) rows."""
     events = timed_address_keys(stream).select(F.col("alarm_time").alias("alm_dttm"), "inci_type", "fire",
                                                address_key("street", "number").alias(ADDRESS_KEY))
     keyed = lookup.select(address_key("PROPERTYADDRESS", "PROPERTYHOUSENUM").alias(ADDRESS_KEY), *AREA)
-    matched = skew.salt_rows(events, ADDRESS_KEY, hot, buckets).join(
-        skew.replicate_lookup(keyed, ADDRESS_KEY, hot, buckets), [ADDRESS_KEY, skew.SALT], "inner")
-    return matched.select(*OUTPUT_COLUMNS).dropDuplicates(OUTPUT_COLUMNS)
+    return (events.join(keyed, ADDRESS_KEY, "inner")
+                  .select(*OUTPUT_COLUMNS).dropDuplicates(OUTPUT_COLUMNS))
 
 
 def run_incident_stream(spark: SparkSession, source_pattern: str, lookup: DataFrame, sink_dir: str,
-                        checkpoint_dir: str, files_per_batch: int = 1000, hot_addresses: list | None = None) -> None:
+                        checkpoint_dir: str, files_per_batch: int = 1000) -> None:
     """Process every file matching ``source_pattern`` that the checkpoint has not seen, then stop."""
     stream = (spark.readStream.schema(RAW_SCHEMAS["incidents_new"])
                    .option("maxFilesPerTrigger", files_per_batch)
                    .parquet(source_pattern))
-    query = (resolve_incident_stream(stream, lookup, hot_addresses)
+    query = (resolve_incident_stream(stream, lookup)
              .writeStream.format("parquet")
              .outputMode("append")
              .option("path", sink_dir)
@@ -66,8 +58,8 @@ def streaming_incidents_by_area(spark: SparkSession, data_dir: str, out_dir: str
     """
     out_dir = (out_dir or new_run_dir(spark, "streaming-incidents")).rstrip("/")
     tables = AreaTables(spark, data_dir)
-    lookup = address_areas(tables.address_book, tables.crosswalk)
+    # Worked out once; every micro-batch reads the result.
+    lookup = address_areas(tables.address_book, tables.crosswalk).checkpoint(eager=True)
     pattern = f"{data_dir.rstrip('/')}/incidents_{{pre14,new}}.parquet"
-    run_incident_stream(spark, pattern, lookup, f"{out_dir}/sink", f"{out_dir}/checkpoint",
-                        hot_addresses=tables.hot_addresses)
+    run_incident_stream(spark, pattern, lookup, f"{out_dir}/sink", f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/sink").select(*OUTPUT_COLUMNS)

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from emberscope.operators import incidents, model_matrix
+from emberscope.operators import incidents, metrics, model_matrix
 from emberscope.plans import jobs, model
 from emberscope.plans.context import AreaTables
 from emberscope.streaming.incidents import run_incident_stream, streaming_incidents_by_area
@@ -35,6 +35,37 @@ def test_area_tables_build_counts_and_rerun(spark, sf001):
     assert_same_rows(written, duckdb_for(sf001), incidents.INCIDENTS_BY_AREA_SQL)
 
 
+def test_end_to_end_run_writes_its_tables_and_can_be_repeated(spark, sf0001):
+    out = fresh_dir()
+    written = ("area_tables/inspections_by_area", "model", "predictions")
+
+    def run():
+        [report] = jobs.fire_risk_end_to_end(spark, sf0001, out, rounds=2).collect()
+        return report, [sorted(map(str, spark.read.parquet(f"{out}/{name}").collect())) for name in written]
+
+    report, tables = run()
+    cells = spark.read.parquet(f"{out}/predictions")
+    assert report["tn"] + report["fp"] + report["fn"] + report["tp"] == cells.count() > 0
+    assert report["tp"] + report["fn"] == cells.filter(F.col("fire") == 1).count()
+    assert run() == (report, tables)
+
+
+def test_ratios_of_known_counts(spark):
+    # Made-up counts with ratios worked out by hand; then a table without any positive.
+    counts = spark.createDataFrame([(50, 10, 15, 25), (5, 0, 0, 0)], "tn long, fp long, fn long, tp long")
+    mixed, negative = metrics.binary_metrics(counts).collect()
+    assert [round(v, 6) for v in mixed] == [0.75, 0.468085, 0.729167, 0.625, 0.714286]
+    assert tuple(negative) == (1.0, None, None, None, None)
+
+
+def test_a_copy_with_another_row_count_is_noticed(spark):
+    # Made-up rows: both tables hold the same distinct rows, one of them repeated in one table only.
+    once = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    assert jobs._compare_copy(once, once) == (2, True)
+    assert jobs._compare_copy(once, once.unionByName(once.filter("v = 1"))) == (3, False)
+    assert jobs._compare_copy(once, once.filter("v = 1")) == (1, False)
+
+
 def test_csv_export_round_trip(spark, odd):
     out = fresh_dir()
     result = jobs.area_tables_csv_export(spark, odd, out)
@@ -70,12 +101,8 @@ def test_streaming_batches_do_not_change_the_result(spark, sf0001):
     t = AreaTables(spark, sf0001)
     lookup = address_areas(t.address_book, t.crosswalk)
     out = fresh_dir()
-    # Salt the three busiest addresses so the split join path is exercised too.
-    keys = incidents.address_key_column(t.incident_union)
-    hot = [r[incidents.ADDRESS_KEY] for r in keys.groupBy(incidents.ADDRESS_KEY).count()
-           .filter(F.col(incidents.ADDRESS_KEY).isNotNull()).orderBy(F.col("count").desc()).limit(3).collect()]
     run_incident_stream(spark, f"{landing}/incoming/*.parquet", lookup, f"{out}/sink", f"{out}/ck",
-                        files_per_batch=2, hot_addresses=hot)
+                        files_per_batch=2)
     got = spark.read.parquet(f"{out}/sink")
     assert_same_rows(got.select("alm_dttm", "inci_type", "fire", "TRACTCE10", "BLOCKCE10"),
                      duckdb_for(sf0001), incidents.INCIDENTS_BY_AREA_SQL)
