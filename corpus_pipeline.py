@@ -15,8 +15,13 @@ from emberscope.llm.tables import read_table, write_and_reread
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a recognisable language; it fills ``lang`` where no label was given."""
+    """Documents whose text has a recognisable language; it fills ``lang`` where no label was given.
+
+    Without any labelled text no language can be told, so all documents with a letter stay as they are.
+    """
     samples = language_id.labelled_samples(docs)
+    if not samples:
+        return docs.filter(language_id.has_letter(F.col("text")))
     found = language_id.identify_language(docs, samples).filter(F.col("lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

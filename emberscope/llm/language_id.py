@@ -19,7 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberscope.llm.tables import held_out, read_table, text_slices
@@ -27,8 +27,8 @@ from emberscope.llm.tables import held_out, read_table, text_slices
 UNKNOWN = "und"
 SPACE, OTHER_LETTER = 0, 1
 LANE = 1024  # characters that one lane of the lockstep parse reads
-SAMPLE_DOCS = 60  # labelled documents indexed per language, at most
 SAMPLE_CHARS = 40_000  # characters indexed per language, at most
+PIECE_CHARS = 2_000  # characters that one labelled text adds to them, at most
 
 
 @cache
@@ -111,7 +111,9 @@ class CrossParser:
             moved = np.where(ends, restart[None, :], table)
             tables.append((((moved + at) * self.alphabet) << 1 | ends).ravel())
             self.roots.append(at * self.alphabet)
-            self.pointer_bits.append(math.log2(max(len(codes), 2)))
+            # A phrase may be a single character, so it costs no less than naming one. Otherwise
+            # a language with a handful of labelled characters would describe any text cheaply.
+            self.pointer_bits.append(math.log2(max(len(codes), self.alphabet)))
             at += len(table)
         self.moves = np.concatenate(tables) if tables else np.zeros(0, dtype=np.int64)
         if self.moves.size and self.moves.max() < 2 ** 31:
@@ -162,27 +164,34 @@ class CrossParser:
         return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, has_letter)], score
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def labelled_samples(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                     max_docs: int = SAMPLE_DOCS, max_chars: int = SAMPLE_CHARS) -> dict[str, str]:
-    """A bounded sample of labelled text per language: at most ``max_docs`` texts and ``max_chars`` characters.
+                     max_chars: int = SAMPLE_CHARS, piece_chars: int = PIECE_CHARS) -> dict[str, str]:
+    """A bounded sample of labelled text per language: at most ``max_chars`` characters.
 
-    The documents are chosen by a hash of their key, so the choice doesn't
-    depend on how the table is laid out. Only languages, counts and the
+    Every labelled text with a letter may be drawn, however short or long; it
+    adds up to ``piece_chars`` characters from its first letter on. The
+    documents are chosen by a hash of their key, so the choice doesn't
+    depend on how the table is laid out. Only languages, sizes and the
     sample itself reach the driver.
     """
-    labelled = docs.filter(F.col(lang).isNotNull() & F.length(F.trim(text)).between(200, 20_000))
-    sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
+    piece = F.regexp_extract(text, rf"\p{{L}}[\s\S]{{0,{piece_chars - 1}}}", 0)
+    draw = F.pmod(F.xxhash64(F.lit("language sample"), key), F.lit(1_000_000)) / 1_000_000
+    labelled = docs.filter(F.col(lang).isNotNull()).select(
+        F.col(lang).alias("lang"), piece.alias("text"), draw.alias("at")).filter("text != ''")
+    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").agg(F.sum(F.length("text"))).collect()}
     if not sizes:
         return {}
-    share = F.element_at(F.create_map(*[F.lit(x) for l, n in sizes.items() for x in (l, 2.0 * max_docs / n)]),
-                         F.col(lang))
-    draw = F.pmod(F.xxhash64(F.lit("language sample"), key), F.lit(1_000_000)) / 1_000_000
-    rows = (labelled.filter(draw < share).select(F.col(lang).alias("lang"), F.col(text).alias("text"), draw.alias("at"))
-                    .distinct().collect())
+    share = F.element_at(F.create_map(*[F.lit(x) for l, n in sizes.items() for x in (l, 2.0 * max_chars / n)]),
+                         F.col("lang"))
+    rows = labelled.filter(F.col("at") < share).distinct().collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["at"], r["text"])):
         samples.setdefault(row["lang"], []).append(row["text"])
-    return {l: "\n".join(texts[:max_docs])[:max_chars] for l, texts in samples.items()}
+    return {l: "\n".join(texts)[:max_chars] for l, texts in samples.items()}
 
 
 @cache

@@ -65,3 +65,10 @@ def test_pipeline_keeps_clean_documents_and_one_of_each_copy(spark, sf001):
     assert [r.doc_id for r in docs.filter(F.col("doc_id") >= 10 ** 6).collect()] == [10 ** 6]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, "some text", None, "s", 9), (2, "123 !?", None, "s", 6), (3, None, None, "s", 0), (4, "\u00e9", None, "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(tuple(r) for r in kept) == [rows[0], rows[3]]

@@ -1,5 +1,7 @@
 """Learned operators by held-out accuracy, vector search by recall."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +26,20 @@ def test_texts_without_letters_have_no_language(spark):
     assert found[4][0] == "de"
 
 
+def test_languages_of_short_and_of_long_texts_are_learned(spark):
+    draw = random.Random(5)
+    words = {"de": "der die das und ist nicht ein auch".split(), "en": "the of and that with this from have".split(),
+             "fr": "le les des est une dans pour avec".split()}
+    prose = lambda lang, n: " ".join(draw.choice(words[lang]) for _ in range(n))
+    rows = [(i, prose(lang, n), lang) for i, (lang, n) in enumerate([("de", 8), ("en", 6000), ("fr", 200)] * 40)]
+    rows += [(500, "ok", "xx"), (501, "123", "yy")]
+    samples = language_id.labelled_samples(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert set(samples) == {"de", "en", "fr", "xx"}
+    assert max(map(len, samples.values())) <= language_id.SAMPLE_CHARS
+    parser = language_id.CrossParser(samples)
+    assert parser.classify([prose(lang, 30) for lang in ("de", "en", "fr")])[0] == ["de", "en", "fr"]
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     found = quality_model.document_quality(spark, sf001).filter("held_out")
     rows = found.join(read_table(spark, sf001, "labels"), "doc_id").collect()
