@@ -3,16 +3,16 @@
 Every expression here is a built-in Spark function. Each document is read
 once; what follows works on hashes and counts.
 
-A line counts as boilerplate of a host when many of the host's documents
-hold it *and* those documents differ otherwise. Copies of one text share all
-their lines too, but they also share most of their sketches (the smallest and
-largest hashes of their five-word windows), so their lines don't count as
-boilerplate; removing copies is the task of near-duplicate detection.
+A line counts as boilerplate of a host when many different documents of the
+host hold it. Copies of one text share all their lines too, but they also
+share most of their sketches (the smallest hashes of their five-word windows),
+so together they count as one document; removing copies is the task of
+near-duplicate detection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberscope.llm.tables import SPACES, read_table, words_of, write_and_reread
@@ -22,9 +22,9 @@ WHITE = " \t\n\x0b\f\r"
 WINDOW = 5  # words in a window that may repeat within a text
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-LINE_MIN_DOCUMENTS = 5  # a line in fewer documents of its host is never boilerplate
+LINE_MIN_DOCUMENTS = 5  # a line in fewer different documents of its host is never boilerplate
 LINE_MAX_SHARE = 0.005  # share of a host's documents that may hold a line
-LINE_MIN_VARIETY = 0.5  # distinct values of some sketch, per document, that mark a line as boilerplate
+SKETCHES = 32  # window hashes that stand for a document
 MIN_REMAINING_SHARE = 0.2  # a document keeping less of its words without boilerplate is depleted
 
 
@@ -78,7 +78,7 @@ def row_key(key: str, text: str, host: str) -> Column:
 
 
 def document_profiles(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """Per document: counts for the base rules, four sketches, and its lines as hash and word count.
+    """Per document: counts for the base rules, its sketches, and its lines as hash and word count.
 
     A null text is empty; documents without a host form a host of their own.
     """
@@ -93,27 +93,41 @@ def document_profiles(docs: DataFrame, key: str = "doc_id", text: str = "text",
         (F.length("body") - F.length(_without(F.col("body"), SYMBOLS))).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         repeated_words(F.col("windows")).alias("n_repeat_words"),
-        F.transform(F.array(*[pick(F.filter("windows", lambda h: h % 2 == 0 if even else h % 2 != 0))
-                              for pick in (F.array_min, F.array_max) for even in (True, False)]),
-                    lambda h: F.coalesce(h, F.xxhash64("body"))).alias("sketches"),
+        F.when(F.size("windows") == 0, F.array(F.xxhash64("body"))).otherwise(
+            F.slice(F.sort_array(F.array_distinct("windows")), 1, SKETCHES)).alias("sketches"),
         F.transform("lines", lambda l: F.struct(
             normalised_line_hash(l).alias("line"), F.size(words_of(l)).alias("n"))).alias("lines"))
 
 
 def boilerplate_lines(profiles: DataFrame, min_documents: int = LINE_MIN_DOCUMENTS,
-                      max_share: float = LINE_MAX_SHARE, min_variety: float = LINE_MIN_VARIETY) -> DataFrame:
-    """``(host, line)`` of the lines above their host's limit. A document counts once for each of its lines."""
-    held = profiles.select("host", "sketches", F.explode(
+                      max_share: float = LINE_MAX_SHARE) -> DataFrame:
+    """``(host, line)`` of the lines that more different documents hold than their host's limits allow.
+
+    A holder that shares over two thirds of its sketches with ``n`` holders,
+    itself included, counts as ``1 / n`` document, so a group of copies adds
+    up to about one. Documents with equal sketches count once in the host's size.
+    """
+    profiles = profiles.withColumn("document", F.xxhash64("sketches"))
+    held = profiles.select("host", "document", F.explode(
         F.array_distinct(F.transform("lines", lambda l: l["line"]))).alias("line"))
-    hosts = profiles.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    frequent = (held.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-                    .filter(F.col("documents") >= min_documents).join(hosts, "host")
-                    .filter(F.col("documents") > max_share * F.col("host_documents")).drop("host_documents"))
-    # A sketch may fall into the shared line itself, so the most varied of the four counts.
-    values = held.join(frequent, ["host", "line"]).select(
-        "host", "line", "documents", F.posexplode("sketches").alias("at", "sketch")).distinct()
-    varied = values.groupBy("host", "line", "documents", "at").agg(F.count(F.lit(1)).alias("found"))
-    return varied.filter(F.col("found") >= min_variety * F.col("documents")).select("host", "line").distinct()
+    hosts = (profiles.select("host", "document").distinct()
+                     .groupBy("host").agg((max_share * F.count(F.lit(1))).alias("allowed")))
+    # No line has more different holders than holders, so the others end here.
+    frequent = (held.groupBy("host", "line").agg(F.count(F.lit(1)).alias("holders"))
+                    .filter(F.col("holders") >= min_documents).join(hosts, "host")
+                    .filter(F.col("holders") > F.col("allowed")).drop("holders"))
+    holders = held.join(frequent, ["host", "line"]).distinct().withColumn("holder", F.xxhash64("host", "line", "document"))
+    sketches = profiles.select("document", "sketches").dropDuplicates(["document"])
+    holders = write_and_reread(holders.join(sketches, "document").drop("document"), "line-holders")
+    values = holders.select("holder", F.explode("sketches").alias("sketch"), "host", "line").select(
+        "holder", F.xxhash64("host", "line", "sketch").alias("value"))
+    alike = values.withColumn("alike", F.count(F.lit(1)).over(Window.partitionBy("value"))).filter("alike > 1")
+    alike = alike.groupBy("holder").agg(F.sort_array(F.collect_list("alike"), asc=False).alias("alike"))
+    copies = F.coalesce(F.get("alike", F.floor(F.size("sketches") * 2 / 3).cast("int")), F.lit(1))
+    different = holders.join(alike, "holder", "left").select("host", "line", "allowed", (1 / copies).alias("part")) \
+                       .groupBy("host", "line", "allowed").agg(F.round(F.sum("part"), 6).alias("different"))
+    return different.filter((F.col("different") >= min_documents) & (F.col("different") > F.col("allowed"))).select(
+        "host", "line")
 
 
 def judge_documents(profiles: DataFrame) -> DataFrame:

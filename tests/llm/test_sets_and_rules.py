@@ -98,6 +98,31 @@ def test_boilerplate_lines_go_and_depleted_documents_with_them(spark):
     assert out[0].n_chars == len(out[0].text)
 
 
+def test_copies_do_not_hide_boilerplate(spark):
+    draw = random.Random(9)
+    prose = lambda n: " ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(n))
+    menu = "home news about contact imprint privacy terms login help search"
+    pages = [f"{prose(40)}\n{menu}" for _ in range(20)]
+    rows = [(i, page, "site") for i, page in enumerate(pages + pages[:2] * 40)]
+    out = line_rules.apply_line_rules(documents(spark, rows)).collect()
+    assert len(out) == len(rows) and not any(menu in r.text for r in out)
+
+
+def test_groups_of_near_copies_keep_their_lines(spark):
+    draw = random.Random(10)
+    rows = []
+    for group, size in enumerate([6, 8, 10] * 100 + [800]):
+        words = [f"w{draw.randrange(10 ** 6)}" for _ in range(300)]
+        for _ in range(size):
+            copy = list(words)
+            for at in draw.sample(range(300), 4):
+                copy[at] = f"n{draw.randrange(10 ** 6)}"
+            text = "\n".join(" ".join(copy[i:i + 10]) for i in range(0, 300, 10))
+            rows.append((len(rows), text, f"site {group}"))
+    profiles = line_rules.document_profiles(documents(spark, rows))
+    assert line_rules.judge_documents(profiles).filter("not kept or removed_words > 0").count() == 0
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, [])
     assert near_duplicates.near_duplicates(docs).collect() == []
