@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from emberscope.llm.tables import LOWER, UPPER, read_table, words_of, write_and_reread
 
-TUPLES = 10  # tuples on each side; tables = TUPLES ** 2
+TUPLES = 16  # tuples on each side; tables = TUPLES ** 2. About 2 in 100,000 pairs at 80 percent share no table cell
 TUPLE_SIZE = 3  # minhashes in a tuple; a table key holds twice as many
 CENTRES = 4  # centres that the tables of one cell group choose among
 ROUNDS = 2  # rounds of comparisons with centres

@@ -63,6 +63,11 @@ def test_components_equal_those_of_all_pairs(spark, size):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c in brute_components(rows, size)})
 
 
+def test_similar_pairs_share_a_table_cell():
+    apart = (1 - 0.8 ** near_duplicates.TUPLE_SIZE) ** near_duplicates.TUPLES  # no common tuple on one side
+    assert 1 - (1 - apart) ** 2 < 1e-4
+
+
 def counts(text):
     words, lines = WORD.findall(text or ""), [l for l in (text or "").split("\n") if WORD.search(l)]
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
