@@ -217,10 +217,11 @@ def build_index(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddin
         ends = np.arange(len(links) + 1, dtype=np.int32) * links.shape[1]
         return pa.table({"shard": table["shard"], "node": pa.array(np.arange(len(table)), pa.int32()),
                          "ids": table["ids"], "vector": table["vector"],
+                         "copies": pa.array(np.full(len(table), copies), pa.int32()),
                          "neighbours": pa.ListArray.from_arrays(ends, links.ravel())})
 
     return rows.groupBy("shard").applyInArrow(
-        build, "shard int, node int, ids array<bigint>, vector array<double>, neighbours array<int>")
+        build, "shard int, node int, ids array<bigint>, vector array<double>, copies int, neighbours array<int>")
 
 
 def _graph(table: pa.Table) -> tuple[pa.Table, SmallWorldGraph]:
@@ -239,17 +240,20 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 20, key: str = "
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each query, without the query's own id.
 
     Equal scores go to the smaller id. Unusable query vectors have no result;
-    repeated queries have one.
+    repeated queries have one. ``k`` must be below the ``copies`` that the index
+    was built with, as further copies of a vector would be missing.
     """
+    shards = index.select("shard", "copies").distinct().collect()
+    if any(k >= row["copies"] for row in shards):
+        raise ValueError(f"k = {k} needs an index built with copies > {k}")
     asked = write_and_reread(queries.filter(_usable(F.col(vector)) & F.col(key).isNotNull()).select(
         F.col(key).cast("bigint").alias("query_id"), F.col(vector).cast("array<double>").alias("query"))
         .dropDuplicates(["query_id"]), "queries")
     parts = max(1, math.ceil(asked.count() / queries_together))
-    shards = index.select("shard").distinct()
     part = F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")
     # Every query visits every shard; a group is one shard with one part of the queries.
     asked = asked.withColumn("part", part).withColumn("shard", F.explode(
-        F.lit([row[0] for row in shards.collect()]).cast("array<int>")))
+        F.lit([row["shard"] for row in shards]).cast("array<int>")))
     copies = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def search(nodes: pa.Table, wanted: pa.Table) -> pa.Table:

@@ -104,3 +104,11 @@ def test_search_with_few_or_no_vectors(spark):
     assert search(vectors)[:2] == [(0, 1, 20, 2.0), (0, 2, 21, 2.0)]
     assert len(search(vectors)) == 6
     assert search(vectors.limit(0)) == []
+
+
+def test_search_refuses_more_results_than_copies_kept(spark):
+    vectors = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(8)], "vec_id bigint, embedding array<double>")
+    index = vector_search.build_index(vectors, copies=4)
+    with pytest.raises(ValueError):
+        vector_search.search_index(index, vectors, k=4)
+    assert vector_search.search_index(index, vectors, k=3).count() == 24
