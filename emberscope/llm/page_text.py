@@ -120,7 +120,7 @@ def text_features(text: str, linked: float) -> tuple[str, ...]:
     size = next((f"up to {n} words" for n in (2, 5, 10, 20, 50) if words <= n), "long")
     return (size, "linked" if linked > 0.5 else "partly linked" if linked else "not linked",
             "sentence" if text[-1] in ".!?:;…。" else "no sentence",
-            "copyright" if "©" in text or "copyright" in text[:200].lower() else "no copyright")
+            "copyright" if "©" in text or "copyright" in text.lower() else "no copyright")
 
 
 class BlockField:

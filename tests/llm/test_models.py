@@ -64,6 +64,10 @@ def test_labels_of_unseen_layouts(field):
     assert np.mean([field.main_text(p) == t for p, t in zip(pages, truth)]) >= 0.9
 
 
+def test_copyright_is_seen_late_in_a_block():
+    assert "copyright" in page_text.text_features("legal " * 100 + "copyright", 0.0)
+
+
 def test_article_text_of_a_page(spark, field):
     # A page made up for the test, with unclosed tags and text that looks like tags.
     page = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
