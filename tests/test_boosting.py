@@ -98,7 +98,7 @@ def panel_frames(spark):
 def test_matches_dense_reference(spark, panel_frames):
     (rows, cells, areas), (rows_df, cells_df, areas_df) = panel_frames
     want, want_pred, y = dense_reference(rows, cells, areas, rounds=12)
-    fitted = StumpBooster(rounds=12, max_bins=64).fit(rows_df, KEYS, cells_df, AREA, areas_df)
+    fitted = StumpBooster(rounds=12).fit(rows_df, KEYS, cells_df, AREA, areas_df)
     got = [(s.round, s.feature, s.threshold, s.value_below, s.value_above) for s in fitted.stumps]
     assert [g[:3] for g in got] == [w[:3] for w in want]
     for g, w in zip(got, want):
