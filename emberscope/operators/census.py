@@ -27,6 +27,11 @@ def _value_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("hd")]
 
 
+def estimate_columns(df: DataFrame) -> list[str]:
+    """The columns of one table that hold estimates, totals left out."""
+    return [c for c in df.columns if c.startswith("hd01_") and c not in TOTAL_COLUMNS]
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -128,6 +128,19 @@ def inspection_backlog_by_area(by_area: DataFrame) -> DataFrame:
                                   F.sum(F.col("violations_found") - F.col("abated")).over(so_far))
 
 
+def open_balance_before(backlog: DataFrame, cells: DataFrame) -> DataFrame:
+    """``cells`` (quarter and area) with ``open_prev``, the area's open balance at the end of the preceding quarter.
+
+    A quarter without inspections keeps the balance it found; before the first inspection it is 0. ``cells``
+    must hold every quarter of an area after its first inspection's, as the panel does.
+    """
+    changes = backlog.select(next_quarter_end(F.col("period")).alias("period"), *AREA,
+                             (F.col("violations_found") - F.col("abated")).alias("change"))
+    so_far = Window.partitionBy(*AREA).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = F.coalesce(F.sum("change").over(so_far), F.lit(0)).cast("bigint")
+    return cells.join(changes, ["period", *AREA], "left").withColumn("open_prev", balance).drop("change")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

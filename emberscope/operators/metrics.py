@@ -90,6 +90,29 @@ def roc_auc(scored: DataFrame, actual: str = "fire", score: str = "score") -> Da
     return ranked.agg(_ratio(F.sum(wins), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
 
 
+def auc_by_group(scored: DataFrame, group: str, actual: str = "fire", score: str = "score",
+                 ranges: int | None = None) -> DataFrame:
+    """``(group, auc)`` for scores with any number of values: the chance that a positive outscores a negative.
+
+    Ties count half; the area is null when a group lacks positives or negatives. Scores are dealt into ranges,
+    so that no task orders all scores of a group; what lies in lower ranges is added from one count per range.
+    """
+    ranges = ranges or int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (scored.groupBy(group, F.col(score).alias("score"))
+                    .agg(F.count_if(F.col(actual) == 1).alias("pos"), F.count_if(F.col(actual) == 0).alias("neg"))
+                    .checkpoint(eager=True))
+    bounds = sorted(set(counts.approxQuantile("score", [i / ranges for i in range(1, ranges)], 0.001))) if ranges > 1 else []
+    which = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("score"))) if bounds else F.lit(0)
+    counts = counts.withColumn("range", which)
+    earlier = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    lower = counts.groupBy(group, "range").agg(F.sum("neg").alias("n")).select(
+        group, "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lower"))
+    below = Window.partitionBy(group, "range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("beaten", F.coalesce(F.sum("neg").over(below), F.lit(0))).join(lower, [group, "range"])
+    wins = F.col("pos").cast("double") * (F.col("lower") + F.col("beaten") + F.col("neg") / F.lit(2.0))
+    return ranked.groupBy(group).agg(_ratio(F.sum(wins), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL fragments (DuckDB) for metrics over a ``scored`` relation.
 

@@ -10,6 +10,7 @@ booster aggregates cell weights per area before touching them.
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +75,7 @@ def model_matrix(cells: DataFrame, cell_feats: DataFrame, area_feats: DataFrame,
                      .groupBy(*CELL, "feature").agg(F.sum("value").alias("value"))
                      .groupBy(*CELL).agg(_feature_map().alias("own")))
     static = area_feats.groupBy(*AREA).agg(_feature_map().alias("static"))
-    none = F.create_map().cast("map<string,double>")
+    none = F.create_map().cast(own.schema["own"].dataType)
     return (cells.select(*CELL, split_name(cutoff).alias("split"), LABEL)
                  .join(own, CELL, "left")
                  .join(static, AREA, "left")
@@ -82,6 +83,27 @@ def model_matrix(cells: DataFrame, cell_feats: DataFrame, area_feats: DataFrame,
                          F.map_concat(F.coalesce("own", none), F.coalesce("static", none)).alias("features")))
 
 
+def feature_names(cell_feats: DataFrame, area_feats: DataFrame) -> list[str]:
+    """The names of all features in the fixed order of the matrix; as many as the vocabulary has."""
+    return [r["feature"] for r in cell_feats.select("feature").union(area_feats.select("feature")).distinct()
+                                             .orderBy("feature").collect()]
+
+
+def vector_matrix(cells: DataFrame, cell_feats: DataFrame, area_feats: DataFrame, names: list[str],
+                  cutoff: str = HOLDOUT_CUTOFF) -> DataFrame:
+    """The matrix of :func:`model_matrix` with ``features`` as a sparse vector, for Spark's own learners.
+
+    Position ``i`` of every vector belongs to ``names[i]``; absent features are 0. Every cell has a row.
+    """
+    places = cells.sparkSession.createDataFrame(list(zip(names, range(len(names)))), "feature string, place int")
+    placed = [f.join(places, "feature").drop("feature").withColumnRenamed("place", "feature") for f in (cell_feats, area_feats)]
+    rows = model_matrix(cells, *placed, cutoff)
+    size = len(names)
+    vector = F.udf(lambda at, values: Vectors.sparse(size, at, values), VectorUDT())
+    entries = F.array_sort(F.map_entries("features"))
+    return rows.withColumn("features", vector(entries["key"], entries["value"]))
+
+
 def profile_over_panel(profile: DataFrame, lagged: DataFrame) -> DataFrame:
     """Profile measures repeated over each area's lagged panel rows; areas without rows keep one row."""
     joined = profile.join(lagged, AREA, "left")

@@ -151,6 +151,16 @@ def pruned_feature_cells(cells: DataFrame, min_total: int = MIN_FEATURE_TOTAL) -
     return cells.filter(F.col("feature") == LABEL).unionByName(others.join(kept, "feature", "left_semi"))
 
 
+def feature_totals_before(cells: DataFrame, periods: list) -> dict:
+    """``{period: {feature: total}}`` over all earlier quarters. One number per feature and quarter is collected."""
+    per_quarter = cells.groupBy("feature", "period").agg(F.sum("value").alias("total")).collect()
+    totals: dict = {p: {} for p in periods}
+    for row in per_quarter:
+        for p in periods:
+            totals[p][row["feature"]] = totals[p].get(row["feature"], 0.0) + (row["total"] if row["period"] < p else 0.0)
+    return totals
+
+
 def next_quarter_features(label_panel: DataFrame, cells: DataFrame, last_period,
                           min_total: int = MIN_FEATURE_TOTAL) -> DataFrame:
     """Previous-quarter features of the quarter after ``last_period`` (the panel's last quarter).
@@ -193,6 +203,24 @@ def event_feature_panel(label_panel: DataFrame, cells: DataFrame,
     return summed.filter((F.col("value") != 0) | (F.col("prev_value") != 0))
 
 
+def prior_feature_fire_rates(event_features: DataFrame, lagged: DataFrame, pruning: DataFrame) -> DataFrame:
+    """Per kept feature: how often a fire followed in the quarter after it was present, and when it was absent.
+
+    Only present features have rows in the panel. What happened in the quarters after absent ones is the
+    difference to all quarters, so the panel is never filled with zeros.
+    """
+    everything = lagged.agg(F.count(F.lit(1)).alias("cells"), F.coalesce(F.sum(LABEL), F.lit(0)).alias("fires")).first()
+    present = (event_features.filter(F.col("prev_value") > 0).select(*CELL, "feature").join(lagged, CELL)
+                             .groupBy("feature").agg(F.count(F.lit(1)).alias("cells"), F.sum(LABEL).alias("fires")))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    rows = pruning.filter("kept").select("feature").join(present, "feature", "left").select(
+        "feature", count("cells").alias("present_cells"), count("fires").alias("present_fires"),
+        (F.lit(everything["cells"]) - count("cells")).alias("absent_cells"),
+        (F.lit(everything["fires"]) - count("fires")).alias("absent_fires"))
+    share = lambda kind: F.try_divide(F.col(f"{kind}_fires").cast("double"), F.col(f"{kind}_cells"))
+    return rows.withColumn("ratio", F.try_divide(share("present"), share("absent")))
+
+
 def label_with_previous_quarter(label_panel: DataFrame) -> DataFrame:
     """Panel rows with the same area's label one quarter earlier; the first quarter has none.
 
@@ -359,6 +387,22 @@ SELECT period, TRACTCE10, BLOCKCE10, feature, sum(value) AS value, sum(prev_valu
 FROM both_sides SEMI JOIN lag_periods USING (period)
 GROUP BY ALL HAVING sum(value) <> 0 OR sum(prev_value) <> 0"""
 
+PRIOR_FEATURE_FIRE_RATES_SQL = f"""
+WITH {PANEL_CTE}, {FEATURE_CTE},
+dense AS (
+  SELECT t.feature, l.fire, coalesce(c.value, 0) > 0 AS present
+  FROM feature_totals t CROSS JOIN label_with_previous_quarter l
+  LEFT JOIN feature_cells c ON c.feature = t.feature AND c.TRACTCE10 = l.TRACTCE10 AND c.BLOCKCE10 = l.BLOCKCE10
+    AND last_day(c.period + INTERVAL 3 MONTH) = l.period
+  WHERE t.kept),
+counts AS (
+  SELECT feature, count(*) FILTER (WHERE present) AS present_cells,
+         count(*) FILTER (WHERE present AND fire = 1) AS present_fires,
+         count(*) FILTER (WHERE NOT present) AS absent_cells,
+         count(*) FILTER (WHERE NOT present AND fire = 1) AS absent_fires
+  FROM dense GROUP BY feature)
+SELECT *, present_fires / nullif(present_cells, 0) / nullif(absent_fires / nullif(absent_cells, 0), 0) AS ratio FROM counts"""
+
 HOLDOUT_SPLIT_SUMMARY_SQL = f"""
 WITH {PANEL_CTE}
 SELECT CASE WHEN period <= DATE '2016-06-30' THEN 'train' ELSE 'test' END AS split,

@@ -8,11 +8,15 @@ universe* that the quarterly panel is built over.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberscope.operators.parcels import CROSSWALK_CTE, residential_with_number
-from emberscope.operators.census import KEYED_CENSUS_CTE, CENSUS_AREAS_CTE
+from emberscope.functions import numeric_value
+from emberscope.operators.census import KEYED_CENSUS_CTE, CENSUS_AREAS_CTE, CENSUS_TABLES, data_rows, estimate_columns
+from emberscope.sources.tables import RAW_SCHEMAS
 
 AREA = ["TRACTCE10", "BLOCKCE10"]
 CATEGORY_COLUMNS = ("MUNIDESC", "SCHOOLDESC", "NEIGHCODE", "TAXDESC", "OWNERDESC", "USEDESC")
@@ -49,6 +53,20 @@ def area_profile(assessments: DataFrame, crosswalk: DataFrame, census_areas: Dat
                   .select(*AREA, *CATEGORY_COLUMNS, *MEASURE_COLUMNS))
 
 
+def area_profile_with_census(profile: DataFrame, census: dict[str, DataFrame]) -> DataFrame:
+    """Each profile row with the area's census estimates, one column per table and estimate.
+
+    All tables are stacked and averaged per area in one pass. An estimate that a table lacks for an area, or
+    doesn't give as a number, is null; it affects neither the area nor its other estimates.
+    """
+    names = {source: estimate_columns(df) for source, df in census.items()}
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        data_rows(df).select(*AREA, *[numeric_value(F.col(c)).alias(f"{source}_{c}") for c in names[source]])
+        for source, df in census.items()])
+    columns = [f"{source}_{c}" for source, of_table in names.items() for c in of_table]
+    return profile.join(stacked.groupBy(*AREA).agg(*[F.avg(c).alias(c) for c in columns]), AREA, "left")
+
+
 def area_universe(profile: DataFrame) -> DataFrame:
     """The area keys of the profile: the areas the quarterly panel covers."""
     return profile.select(*AREA)
@@ -125,3 +143,15 @@ FROM (SELECT TRACTCE10, BLOCKCE10, """ + ", ".join(ENCODED_CATEGORIES) + """ FRO
      UNPIVOT INCLUDE NULLS (level FOR category IN (""" + ", ".join(ENCODED_CATEGORIES) + """))
 WHERE level IS NOT NULL
 GROUP BY category, level"""
+
+
+def _census_means(table: str) -> str:
+    means = ", ".join(f"avg(TRY_CAST({c} AS DOUBLE)) AS {table}_{c}" for c in RAW_SCHEMAS[table].names
+                      if c.startswith("hd01_") and c != "hd01_vd01")
+    return f"""(SELECT k.TRACTCE10, k.BLOCKCE10, {means} FROM {table} t
+  JOIN (SELECT DISTINCT geo_display_label, TRACTCE10, BLOCKCE10 FROM keyed_census) k USING (geo_display_label)
+  WHERE k.TRACTCE10 IS NOT NULL GROUP BY k.TRACTCE10, k.BLOCKCE10)"""
+
+
+AREA_PROFILE_WITH_CENSUS_SQL = f"WITH {AREA_PROFILE_CTE} SELECT * FROM area_profile " + " ".join(
+    f"LEFT JOIN {_census_means(t)} USING (TRACTCE10, BLOCKCE10)" for t in CENSUS_TABLES)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberscope.operators import census, incidents, inspections, parcels, profile
+from emberscope.operators import census, incidents, inspections, parcels, profile, suggestions
 from emberscope.plans.context import AreaTables
+from emberscope.session import new_run_dir
 
 
 def parcel_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +177,19 @@ def inspection_backlog_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolution_by_street_type(spark: SparkSession, data_dir: str) -> DataFrame:
     t = AreaTables(spark, data_dir)
     return incidents.resolution_by_street_type(t.incident_union, t.address_book, t.crosswalk)
+
+
+def incident_address_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely spellings for the incident addresses that no assessment record has."""
+    t = AreaTables(spark, data_dir)
+    return suggestions.address_suggestions(incidents.timed_address_keys(t.incident_union), t.inputs.assessments,
+                                           t.address_book)
+
+
+def area_profile_with_census(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one table with everything that is known of each area at all times, and return it."""
+    t = AreaTables(spark, data_dir)
+    table = profile.area_profile_with_census(t.area_profile, t.census)
+    path = f"{out_dir or new_run_dir(spark, 'area-profile')}/area_profile_with_census"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberscope.functions import next_quarter_end
-from emberscope.operators import census, metrics, model_matrix as mm, panel
-from emberscope.operators.boosting import StumpBooster, StumpEnsemble, feature_weights
+from emberscope.operators import census, inspections, metrics, model_matrix as mm, panel
+from emberscope.operators.boosting import Fit, StumpBooster, StumpEnsemble, feature_weights
 from emberscope.operators.ranking import rank_descending
 from emberscope.operators.panel import AREA, CELL, HOLDOUT_CUTOFF, LABEL
 from emberscope.plans.context import AreaTables
+from emberscope.session import new_run_dir
 
 ROUNDS = 65
 
@@ -51,6 +52,11 @@ class RiskModel:
     def matrix(self) -> DataFrame:
         return mm.model_matrix(self.cells, self.cell_features, self.area_features, self.cutoff_text)
 
+    def vectors(self) -> tuple[DataFrame, list[str]]:
+        """The matrix with its features as vectors, and their names in order."""
+        names = mm.feature_names(self.cell_features, self.area_features)
+        return mm.vector_matrix(self.cells, self.cell_features, self.area_features, names, self.cutoff_text), names
+
     def train_cells(self) -> DataFrame:
         return self.cells.filter(F.col("period") <= self.cutoff)
 
@@ -78,6 +84,76 @@ class RiskModel:
         return rank_descending(scored.select(*CELL, "score"), "score", "rank").select(*CELL, "score", "rank")
 
 
+class RollingForecast:
+    """The forecast as it would have run: before each test quarter, a lagged-only model fitted on all earlier ones.
+
+    All models are fitted in the same passes. Each sees only earlier cells, and only features that were frequent
+    enough by then, so nothing that happened later reaches a prediction.
+    """
+
+    def __init__(self, tables: AreaTables, cutoff: str = HOLDOUT_CUTOFF, rounds: int = ROUNDS):
+        self.tables = tables
+        self.inputs = RiskModel(tables, cutoff=cutoff, rounds=rounds, lagged_only=True)
+
+    @cached_property
+    def periods(self) -> list:
+        return sorted(r["period"] for r in self.inputs.test_cells().select("period").distinct().collect())
+
+    def fits(self) -> list[Fit]:
+        totals = panel.feature_totals_before(self.tables.feature_cells, self.periods)
+        return [Fit(F.col("period") < F.lit(p), frozenset(
+            f + mm.PREV_SUFFIX for f, total in totals[p].items() if f != LABEL and total < panel.MIN_FEATURE_TOTAL))
+            for p in self.periods]
+
+    def scored(self) -> DataFrame:
+        """Every test cell with its label, score and prediction."""
+        m = self.inputs
+        models = StumpBooster(rounds=m.rounds, label=LABEL).fit_all(
+            self.fits(), m.cells, CELL, m.cell_features, AREA, m.area_features)
+        return reduce(DataFrame.union, [
+            model.transform(m.cells.filter(F.col("period") == F.lit(p)).select(*CELL, LABEL), CELL, m.cell_features, AREA,
+                            m.area_features).select(*CELL, LABEL, "score", "prediction")
+            for p, model in zip(self.periods, models)])
+
+    def report(self) -> DataFrame:
+        """Per test quarter: the cells fitted on and scored, the fires, hits, false alarms and the area under the curve."""
+        if not self.periods:
+            return self.tables.spark.createDataFrame([], "period date, train_cells bigint, cells bigint, fires bigint, "
+                                                         "tp bigint, fp bigint, auc double")
+        scored = self.scored().checkpoint(eager=True)
+        hit = lambda fire: F.count_if((F.col("prediction") == 1) & (F.col(LABEL) == fire))
+        counts = scored.groupBy("period").agg(F.count_if(F.col(LABEL) == 1).alias("fires"), hit(1).alias("tp"), hit(0).alias("fp"))
+        earlier = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)  # over one row per quarter
+        sizes = self.inputs.cells.groupBy("period").agg(F.count(F.lit(1)).alias("cells")).withColumn(
+            "train_cells", F.coalesce(F.sum("cells").over(earlier), F.lit(0)))
+        return (sizes.join(counts, "period").join(metrics.auc_by_group(scored, "period"), "period")
+                     .select("period", "train_cells", "cells", "fires", "tp", "fp", "auc"))
+
+
+class BacklogComparison:
+    """The risk model without and with the open violation balance of the preceding quarter."""
+
+    FEATURE = "open_prev"
+
+    def __init__(self, tables: AreaTables, cutoff: str = HOLDOUT_CUTOFF, rounds: int = ROUNDS):
+        self.inputs = RiskModel(tables, cutoff=cutoff, rounds=rounds)
+        backlog = inspections.inspection_backlog_by_area(tables.inspections_by_area)
+        self.cells = inspections.open_balance_before(backlog, self.inputs.cells.select(*CELL, LABEL)).checkpoint(eager=True)
+
+    def predictions(self) -> DataFrame:
+        """Every panel cell with its balance, and both models' predictions for the test quarters."""
+        m = self.inputs
+        balance = self.cells.select(*CELL, F.lit(self.FEATURE).alias("feature"), F.col(self.FEATURE).cast("double").alias("value"))
+        entries = m.cell_features.unionByName(balance.filter("value != 0")).checkpoint(eager=True)
+        training = F.col("period") <= m.cutoff
+        models = StumpBooster(rounds=m.rounds, label=LABEL).fit_all(
+            [Fit(training, frozenset([self.FEATURE])), Fit(training)], self.cells, CELL, entries, AREA, m.area_features)
+        rows = self.cells.filter(~training).select(*CELL)
+        for name, model in zip(("prediction_without", "prediction_with"), models):
+            rows = model.transform(rows, CELL, entries, AREA, m.area_features, output=name).drop("score")
+        return self.cells.join(rows, CELL, "left").select(*CELL, LABEL, self.FEATURE, "prediction_without", "prediction_with")
+
+
 class NextQuarterForecast:
     """Scores every area for the quarter after the panel's last one.
 
@@ -158,3 +234,33 @@ def next_quarter_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     quarter's events.
     """
     return NextQuarterForecast(AreaTables(spark, data_dir)).forecast()
+
+
+def rolling_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the forecast would have done in each test quarter, had it been fitted anew just before."""
+    return RollingForecast(AreaTables(spark, data_dir)).report()
+
+
+def inspection_backlog_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The panel with each area's open violation balance, and what the balance changes in the risk model.
+
+    Writes the holdout report of both models and the returned rows to a folder of this run.
+    """
+    out = out_dir or new_run_dir(spark, "inspection-backlog")
+    rows = BacklogComparison(AreaTables(spark, data_dir)).predictions()
+    rows.write.parquet(f"{out}/predictions")
+    rows = spark.read.schema(rows.schema).parquet(f"{out}/predictions")
+    reports = [metrics.risk_report(rows.filter(F.col(c).isNotNull()), LABEL, c).select(F.lit(c[11:]).alias("open_balance"), "*")
+               for c in ("prediction_without", "prediction_with")]
+    reports[0].union(reports[1]).write.parquet(f"{out}/report")
+    return rows
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the risk model, save it, and score the later quarters with what was saved alone."""
+    path = f"{out_dir or new_run_dir(spark, 'risk-model')}/model"
+    m = RiskModel(AreaTables(spark, data_dir))
+    m.ensemble.save(path)
+    loaded = StumpEnsemble.load(spark, path)
+    scored = loaded.transform(m.test_cells().select(*CELL), CELL, m.cell_features, AREA, m.area_features)
+    return scored.select(*CELL, "score", "prediction")

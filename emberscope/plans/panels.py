@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberscope.operators import metrics, panel
+from emberscope.operators import incidents, metrics, panel
+from emberscope.operators.incident_store import QuarterlyIncidents
 from emberscope.plans.context import AreaTables
+from emberscope.session import new_run_dir
 
 CUTOFF = panel.HOLDOUT_CUTOFF
 
@@ -49,6 +51,26 @@ def holdout_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.holdout_split_summary(AreaTables(spark, data_dir).lagged_labels, CUTOFF)
 
 
+def prior_feature_fire_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = AreaTables(spark, data_dir)
+    pruning = panel.feature_pruning_report(t.feature_cells, label_panel=t.label_panel)
+    return panel.prior_feature_fire_rates(t.event_features, t.lagged_labels, pruning)
+
+
+def panel_refresh_revisions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the older extract's incidents per quarter and area, then add the newer extract, which comes twice.
+
+    Returns the cells that either delivery changed; the second one finds everything there and changes none.
+    """
+    t = AreaTables(spark, data_dir)
+    store = QuarterlyIncidents(spark, store_dir or new_run_dir(spark, "quarterly-incidents")).create()
+    older, newer = (incidents.incidents_by_area(extract, t.address_book, t.crosswalk)
+                    for extract in (t.inputs.incidents_pre14, t.inputs.incidents_new))
+    store.add(older, t.universe)
+    newer = newer.checkpoint(eager=True)
+    return store.add(newer, t.universe).unionByName(store.add(newer, t.universe))
+
+
 def quarterly_fire_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.quarterly_fire_rate(AreaTables(spark, data_dir).label_panel)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,17 +60,34 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Stands for an empty quoted field while a CSV file is read, so that it differs from an empty unquoted one.
+_QUOTED_EMPTY = "\x00"
+
+RAW_CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8", "lineSep": "\n",
+                   "multiLine": "true", "nullValue": "", "emptyValue": _QUOTED_EMPTY, "mode": "FAILFAST",
+                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
+
+
+def _typed(column: str, data_type: T.DataType) -> Column:
+    """A text field as its declared type; text stays exactly as it is spelled."""
+    text = F.col(f"`{column}`")
+    if isinstance(data_type, T.StringType):
+        return F.when(text == _QUOTED_EMPTY, F.lit("")).otherwise(text).alias(column)
+    return text.try_cast(data_type).alias(column)
+
+
 def read_raw(spark: SparkSession, root: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Read one raw input table from ``<root>/<name>.parquet`` or ``.csv`` with its declared schema.
 
     CSV files have a header. Their columns are found by name, in any order and
-    among others; text is kept as it is spelled, and empty fields are null.
+    among others. Text is kept as it is spelled; an empty field is null, and a
+    quoted empty field is an empty text.
     """
     path, schema = f"{root.rstrip('/')}/{name}.{file_format}", RAW_SCHEMAS[name]
     if file_format == "parquet":
         return spark.read.schema(schema).parquet(path)
-    rows = spark.read.csv(path, header=True, multiLine=True, escape='"', quote='"', emptyValue="", nullValue=None)
-    return rows.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema])
+    rows = spark.read.options(**RAW_CSV_OPTIONS).csv(path)
+    return rows.select(*[_typed(f.name, f.dataType) for f in schema])
 
 
 class Inputs:
