@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cache
 
 import numpy as np
 import tiktoken
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern above sees it. The pattern can't take very long runs, so they are cut out before.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 END_OF_TEXT = "<|endoftext|>"  # its id follows the ranks
 
 
@@ -33,9 +36,21 @@ class TextEncoder:
         self.encoding = _encoding(path)
 
     def ids(self, text: str) -> list[int]:
-        if END_OF_TEXT in text:
-            return self.encoding.encode(text, allowed_special="all")
-        return self.encoding.encode_ordinary(text)
+        first, *others = text.split(END_OF_TEXT)
+        ids = self._ordinary(first)
+        for part in others:
+            ids += [self.encoding.eot_token, *self._ordinary(part)]
+        return ids
+
+    def _ordinary(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            # All white space before a word is one piece, but for its last character, which goes with the word.
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at:run.start()])
+            ids += self.encoding._encode_single_piece(text[run.start():end])
+            at = end
+        return ids + self.encoding.encode_ordinary(text[at:])
 
     def encode(self, text: str) -> bytes:
         return np.array(self.ids(text), dtype="<u4").tobytes()

@@ -7,8 +7,10 @@ long phrases, other text into many short ones. The number of phrases times the
 bits that point into the labelled text is the length of a description of the
 document; the language with the shortest description wins.
 
-All documents of a batch are parsed in lockstep: every automaton is one dense
-transition table, and each step moves all texts on by one character.
+All documents of a batch are parsed in lockstep: each step moves all texts on
+by one character. The transitions of an automaton share one array, in which
+the rows of its states are laid over each other where they have gaps, so that
+a script with thousands of letters takes no more room than one with thirty.
 """
 
 from __future__ import annotations
@@ -55,8 +57,8 @@ def _squeeze(codes: np.ndarray) -> np.ndarray:
     return codes[keep]
 
 
-def suffix_automaton(codes: list[int], alphabet: int) -> np.ndarray:
-    """Transitions ``[state, code]`` of the automaton of all substrings; -1 where there is none."""
+def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """The transitions of every state, by character, of the automaton of all substrings; state 0 is the root."""
     nexts, link, length = [{}], [-1], [0]
     last = 0
     for c in codes:
@@ -82,11 +84,36 @@ def suffix_automaton(codes: list[int], alphabet: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[cur] = clone
         last = cur
-    table = np.full((len(nexts), alphabet), -1, dtype=np.int32)
-    for state, out in enumerate(nexts):
-        for c, to in out.items():
-            table[state, c] = to
-    return table
+    return nexts
+
+
+def packed_rows(rows: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse rows laid over each other: ``(offsets, owner, target)``.
+
+    Entry ``c`` of row ``r`` is ``target[offsets[r] + c]`` if ``owner`` there is ``r``; otherwise the row lacks it.
+    """
+    size = sum(map(len, rows)) + 4 * width
+    used, offsets, last = bytearray(size), np.zeros(len(rows), dtype=np.int64), 0
+    owner, target = np.full(size, -1, dtype=np.int32), np.zeros(size, dtype=np.int32)
+    at = width  # a row's offset is up to its first entry less than the place of that entry
+    for r in sorted(range(len(rows)), key=lambda r: -len(rows[r])):
+        entries = sorted(rows[r])
+        if not entries:
+            break
+        if len(entries) == 1 < last:
+            at = width  # rows of one entry fill the gaps that the others left
+        last = len(entries)
+        at = used.find(0, at)
+        while any(used[at - entries[0] + c] for c in entries):
+            at = used.find(0, at + 1)
+        if at + 2 * width > len(used):
+            used.extend(bytes(size))
+            owner, target = np.append(owner, np.full(size, -1, np.int32)), np.append(target, np.zeros(size, np.int32))
+        offsets[r] = at - entries[0]
+        for c in entries:
+            used[offsets[r] + c] = 1
+            owner[offsets[r] + c], target[offsets[r] + c] = r, rows[r][c]
+    return offsets, owner, target
 
 
 class CrossParser:
@@ -100,24 +127,17 @@ class CrossParser:
         self.code_of[0] = SPACE
         self.code_of[seen] = np.arange(2, 2 + len(seen))
         self.alphabet = 2 + len(seen)
-        tables, self.roots, self.pointer_bits, at = [], [], [], 0
+        self.automata, self.pointer_bits = [], []
         for lang in self.languages:
             codes = _squeeze(self.code_of[points[lang]])
-            table = suffix_automaton(codes.tolist(), self.alphabet)
-            # Where a phrase can't go on, the character starts the next one from the root;
-            # the lowest bit of a transition says that a phrase ended there.
-            ends = table < 0
-            restart = np.maximum(table[0], 0)
-            moved = np.where(ends, restart[None, :], table)
-            tables.append((((moved + at) * self.alphabet) << 1 | ends).ravel())
-            self.roots.append(at * self.alphabet)
+            rows = suffix_automaton(codes.tolist())
+            # Where a phrase can't go on, the character starts the next one; 0 if the language lacks it.
+            restart = np.zeros(self.alphabet, dtype=np.int32)
+            restart[list(rows[0])] = list(rows[0].values())
+            self.automata.append((*packed_rows(rows, self.alphabet), restart))
             # A phrase may be a single character, so it costs no less than naming one. Otherwise
             # a language with a handful of labelled characters would describe any text cheaply.
             self.pointer_bits.append(math.log2(max(len(codes), self.alphabet)))
-            at += len(table)
-        self.moves = np.concatenate(tables) if tables else np.zeros(0, dtype=np.int64)
-        if self.moves.size and self.moves.max() < 2 ** 31:
-            self.moves = self.moves.astype(np.int32)
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Per text: the phrase count for each language, and whether it holds a letter."""
@@ -126,11 +146,11 @@ class CrossParser:
             codes = self.code_of[_letters()[_code_points(text)]]
             docs.append(_squeeze(codes))
         has_letter = np.array([bool((d != SPACE).any()) for d in docs], dtype=bool)
-        lanes, owner = [], []
+        lanes, owner_of = [], []
         for i, codes in enumerate(docs):
             for at in range(0, len(codes), LANE):
                 lanes.append(codes[at:at + LANE])
-                owner.append(i)
+                owner_of.append(i)
         counts = np.zeros((len(texts), len(self.languages)), dtype=np.int64)
         if not lanes or not self.languages:
             return counts, has_letter
@@ -140,16 +160,20 @@ class CrossParser:
         for column, lane in enumerate(order):
             grid[:lengths[lane], column] = lanes[lane]
         active = np.searchsorted(-lengths[order], -np.arange(LANE), side="left")
-        roots = np.array(self.roots, dtype=self.moves.dtype)[:, None]
-        state = np.repeat(roots, len(lanes), axis=1)
-        ended = np.zeros(state.shape, dtype=np.int32)
-        for step in range(lengths.max()):
-            n = active[step]
-            move = self.moves[state[:, :n] + grid[step, :n]]
-            ended[:, :n] += move & 1
-            state[:, :n] = move >> 1
-        ended += state != roots  # the phrase still open at the end
-        np.add.at(counts, np.array(owner)[order], ended.T)
+        for column, (offsets, owner, target, restart) in enumerate(self.automata):
+            state, ended = np.zeros(len(lanes), dtype=np.int32), np.zeros(len(lanes), dtype=np.int64)
+            for step in range(lengths.max()):
+                n = active[step]
+                codes, now = grid[step, :n], state[:n]
+                place = offsets[now] + codes
+                goes_on = owner[place] == now
+                moved = np.where(goes_on, target[place], restart[codes])
+                # The open phrase ends; a character that the language lacks is a phrase of its own.
+                ended[:n] += ~goes_on & (now != 0)
+                ended[:n] += moved == 0
+                state[:n] = moved
+            ended += state != 0  # the phrase still open at the end
+            counts[:, column] = np.bincount(np.array(owner_of)[order], ended, len(texts))
         return counts, has_letter
 
     def classify(self, texts: list[str]) -> tuple[list[str], np.ndarray]:

@@ -119,27 +119,34 @@ def table_cells(nodes: DataFrame, tuples: int = TUPLES) -> DataFrame:
     return _shared(keys, "cell")
 
 
-def components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """``(node, label)``: the smallest node that each linked node of ``(a, b)`` reaches.
+def components(links: DataFrame) -> DataFrame:
+    """``(node, label)`` for every node of the links ``(a, b)``; nodes that reach each other have one label.
 
-    In every round each node takes the smallest label around it and then the
-    label of that label, so paths halve and long chains end in few rounds.
+    In every round each node joins the neighbour that a new hash ranks first, itself included, and the links
+    between the merged nodes go on. About half of the nodes disappear each time, in a chain as in a star, so the
+    number of rounds grows with the logarithm of the largest component and all rounds together cost about two.
+    The label is one of the component's nodes.
     """
-    edges = write_and_reread(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = write_and_reread(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
-                                   .select("node", F.least("node", "label").alias("label")), "labels")
-    for _ in range(max_rounds):
-        near = (edges.join(labels, edges.b == labels.node).groupBy(F.col("a").alias("node"))
-                     .agg(F.min("label").alias("near")))
-        step = labels.join(near, "node").select("node", "label", F.least("label", "near").alias("via"))
-        jump = labels.select(F.col("node").alias("via"), F.col("label").alias("beyond"))
-        moved = write_and_reread(step.join(jump, "via").select(
-            "node", F.least("via", "beyond").alias("label"), (F.least("via", "beyond") != F.col("label")).alias("moved")),
-            "labels")
-        labels = moved.select("node", "label")
-        if moved.filter("moved").isEmpty():
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    edges = write_and_reread(links.select("a", "b").union(links.select("b", "a")).filter("a != b").distinct(), "links")
+    merges = []
+    while not edges.isEmpty():
+        rank = lambda node: F.struct(F.xxhash64(F.lit(len(merges)), node), node.alias("node"))
+        first = F.least(rank(F.col("a")), F.min(rank(F.col("b"))))
+        merged = write_and_reread(edges.groupBy("a").agg(first["node"].alias("label")).withColumnRenamed("a", "node"), "merges")
+        merges.append(merged)
+        left = merged.select(F.col("node").alias("a"), F.col("label").alias("to_a"))
+        right = merged.select(F.col("node").alias("b"), F.col("label").alias("to_b"))
+        edges = write_and_reread(edges.join(left, "a").join(right, "b").filter("to_a != to_b").select(
+            F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), "links")
+    if not merges:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    labels = merges.pop()
+    while merges:  # from the few nodes of the last round back to all
+        beyond = labels.select(F.col("node").alias("label"), F.col("label").alias("beyond"))
+        labels = merges.pop().join(beyond, "label", "left").select("node", F.coalesce("beyond", "label").alias("label"))
+        if len(merges) % 6 == 5:
+            labels = write_and_reread(labels, "labels")
+    return write_and_reread(labels, "labels")
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -240,7 +247,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                                 .select("node", shingle_hashes(F.col("body"), shingle_words).alias("shingles")), "sets")
     labels = link_components(cells, sets, percent)
     labelled = sketches.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    smallest = labelled.filter("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
+    smallest = write_and_reread(  # written first, so that a large group can be split in the join below
+        labelled.filter("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest")), "smallest")
     component = F.coalesce("smallest", "doc_id")
     return labelled.join(smallest, "label", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),

@@ -10,6 +10,7 @@ the whole page. Blocks labelled as main text are kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -33,6 +34,8 @@ ENDS_OPEN = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
              "th": ({"td", "th"}, {"tr", "table"})}
 NO_PARAGRAPH_INSIDE = frozenset("td th li dd table div section article aside blockquote body".split())
+# Of the unseen elements, those that only their own end tag ends.
+SEALED_TAGS = frozenset("template noscript select object".split())
 LABEL = "data-label"  # in training pages: "main" or "other", for everything inside an element
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -45,6 +48,7 @@ class _Blocks(HTMLParser):
         self.stack: list[tuple[str, tuple[str, ...], str]] = []
         self.blocks: list[tuple[str, tuple[str, ...], float, str]] = []
         self.parts: list[str] = []
+        self.open: Counter[str] = Counter()  # the tags on the stack
         self.linked = self.unseen = 0
         self.in_link = False
 
@@ -58,26 +62,36 @@ class _Blocks(HTMLParser):
 
     def _close(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str]) -> None:
         """End the innermost open element of ``tags``, unless one of ``within`` comes first."""
+        if not any(self.open[t] for t in tags):
+            return
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] in tags:
+                for ended, _, _ in self.stack[i:]:
+                    self.open[ended] -= 1
+                    self.unseen -= ended in UNSEEN_TAGS
                 del self.stack[i:]
                 return
             if self.stack[i][0] in within:
                 return
 
+    def _push(self, tag: str, path: tuple[str, ...], label: str) -> None:
+        self.stack.append((tag, path, label))
+        self.open[tag] += 1
+        self.unseen += tag in UNSEEN_TAGS
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in UNSEEN_TAGS:
-            self.unseen += 1
+            self._push(tag, *(self.stack[-1][1:] if self.stack else ((), "other")))
         elif tag == "a":
             self.in_link = True
         elif tag in BLOCK_TAGS:
             self.flush()
-            self.unseen = 0  # whatever was left open can't hold a block
-            self._close({"p"}, NO_PARAGRAPH_INSIDE)
+            self._close({"p"}, NO_PARAGRAPH_INSIDE | UNSEEN_TAGS)
             if tag in ENDS_OPEN:
-                self._close(*ENDS_OPEN[tag])
+                tags, within = ENDS_OPEN[tag]
+                self._close(tags, within | UNSEEN_TAGS)
             if tag not in VOID_TAGS:
-                self.stack.append(self._described(tag, dict(attrs)))
+                self._push(*self._described(tag, dict(attrs)))
         elif tag in VOID_TAGS:
             self.parts.append(" " if tag == "br" else "")
 
@@ -93,12 +107,12 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in UNSEEN_TAGS:
-            self.unseen = max(0, self.unseen - 1)
+            self._close({tag}, frozenset())
         elif tag == "a":
             self.in_link = False
         elif tag in BLOCK_TAGS:
             self.flush()
-            self._close({tag}, frozenset())
+            self._close({tag}, SEALED_TAGS)
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:

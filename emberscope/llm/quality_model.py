@@ -1,12 +1,16 @@
 """Quality scores from random-indexing word vectors and a small neural network.
 
-Words are looked at by their form: runs of upper-case letters, other letters
-and digits become one sign each, other characters stay, and a word that
-repeats the one before is marked. So the vocabulary is small in any language.
-Each form has a sparse random index vector; its word vector is the sum of the
-index vectors found around it in the training texts. The mean and spread of a
-document's word vectors go into a network with one hidden layer, and a
-temperature fitted on documents set aside turns its output into a probability.
+Each word of the training texts has a sparse random index vector; its word
+vector adds up the index vectors of the words found around it. A document is
+the mean of the vectors of its words, and how many of them are known.
+
+Next to the words themselves stand their forms: runs of upper-case letters,
+other letters and digits become one sign each, other characters stay, and a
+word that repeats the one before is marked. The forms have vectors of the same
+kind. They describe texts whose words were never seen, in any language.
+
+Both pools go into a network with one hidden layer, and a temperature fitted
+on documents set aside turns its output into a probability.
 """
 
 from __future__ import annotations
@@ -28,7 +32,8 @@ DIMENSIONS = 64
 NONZERO = 6  # entries of an index vector
 REACH = 2  # words to either side that count as context
 TRAINING_DOCS = 4000  # labelled documents to learn from, at most
-TRAINING_CHARS = 20_000  # longer documents aren't drawn for training
+TRAINING_CHARS = 20_000  # of a longer document, a piece of this length is learned from
+MOST_WORDS = 20_000  # words that get a vector, the most frequent ones
 HIDDEN = 32
 STEPS = 1500
 GOOD = 0.7
@@ -55,6 +60,39 @@ def index_vector(form: str, dimensions: int = DIMENSIONS) -> np.ndarray:
 
 
 class WordVectors:
+    """Vectors of lower-case words, learned from their neighbours."""
+
+    def __init__(self, texts: list[str], most_words: int = MOST_WORDS):
+        words = [text.lower().split() for text in texts]
+        held = Counter(w for of_text in words for w in set(of_text))  # a word of one text says nothing of others
+        common = sorted((w for w, n in held.items() if n > 1), key=lambda w: (-held[w], w))[:most_words]
+        self.number = {word: i for i, word in enumerate(common)}
+        index = np.array([index_vector(w) for w in common]).reshape(-1, DIMENSIONS)
+        scaled = index / np.sqrt(np.array([held[w] for w in common])).reshape(-1, 1)
+        around = np.zeros_like(index)
+        for of_text in words:
+            at = np.array([self.number.get(w, -1) for w in of_text], dtype=np.int64)
+            for step in range(1, REACH + 1):
+                left, right = at[:-step], at[step:]
+                known = (left >= 0) & (right >= 0)
+                left, right = left[known], right[known]
+                np.add.at(around, left, scaled[right])
+                np.add.at(around, right, scaled[left])
+        norms = np.maximum(np.linalg.norm(around, axis=1, keepdims=True), 1e-9)
+        self.vectors = around / norms + index / NONZERO ** 0.5
+
+    def pool(self, text: str) -> np.ndarray:
+        """The mean vector of the known words of a text, and their share of all words."""
+        words = text.lower().split()
+        at = np.array([i for i in map(self.number.get, words) if i is not None], dtype=np.int64)
+        if not len(at):
+            return np.zeros(DIMENSIONS + 1)
+        counts = np.bincount(at)
+        used = np.flatnonzero(counts)
+        return np.append(counts[used] @ self.vectors[used] / len(at), len(at) / len(words))
+
+
+class FormVectors:
     """Vectors of word forms, learned from their neighbours. Unknown forms have just their index vector."""
 
     def __init__(self, texts: list[str], most_forms: int = 5000):
@@ -100,19 +138,23 @@ class WordVectors:
 
 @dataclass
 class QualityModel:
-    """Word vectors, the two layers and the temperature."""
+    """The vectors of words and forms, the two layers and the temperature."""
 
-    words: WordVectors
+    pools: tuple[WordVectors, FormVectors]
     centre: np.ndarray
     scale: np.ndarray
     layers: tuple[np.ndarray, ...]
     temperature: float
 
     def score(self, texts: list[str]) -> np.ndarray:
-        pooled = np.array([self.words.pool(t) for t in texts])
+        pooled = _pooled(self.pools, texts)
         return _chance(_logits((pooled - self.centre) / self.scale, self.layers) / self.temperature)
 
 
+def _pooled(pools: tuple[WordVectors, FormVectors], texts: list[str]) -> np.ndarray:
+    return np.array([np.concatenate([pool.pool(t) for pool in pools]) for t in texts])
+
+
 def _chance(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -60, 60)))
 
@@ -123,9 +165,9 @@ def _logits(x: np.ndarray, layers: tuple[np.ndarray, ...]) -> np.ndarray:
 
 
 def train(texts: list[str], labels: list[int], steps: int = STEPS, hidden: int = HIDDEN) -> QualityModel:
-    """Fit word vectors and network; every fifth text only sets the temperature."""
-    words = WordVectors(texts)
-    x, y = np.array([words.pool(t) for t in texts]), np.array(labels, dtype=float)
+    """Fit the vectors and the network; every fifth text only sets the temperature."""
+    pools = WordVectors(texts), FormVectors(texts)
+    x, y = _pooled(pools, texts), np.array(labels, dtype=float)
     centre, scale = x.mean(axis=0), x.std(axis=0) + 0.05
     x = (x - centre) / scale
     aside = np.arange(len(y)) % 5 == 4
@@ -152,16 +194,19 @@ def train(texts: list[str], labels: list[int], steps: int = STEPS, hidden: int =
         logits = _logits(x[aside], tuple(layers))
         loss = lambda t: np.logaddexp(0, np.where(y[aside] == 1, -logits, logits) / t).mean()
         temperature = float(min(np.geomspace(0.05, 20, 90), key=loss))
-    return QualityModel(words, centre, scale, tuple(layers), temperature)
+    return QualityModel(pools, centre, scale, tuple(layers), temperature)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id",
                    text: str = "text", most_docs: int = TRAINING_DOCS,
                    most_chars: int = TRAINING_CHARS) -> list[tuple[str, int]]:
-    """At most ``most_docs`` labelled texts of up to ``most_chars`` characters, drawn by a hash of their id."""
+    """At most ``most_docs`` labelled texts, drawn by a hash of their id. Of a text with over ``most_chars``
+    characters, a piece of that length is taken, which begins where the hash says."""
     drawn = (labels.filter(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("id")).agg(F.min(label).alias("label"))
                    .orderBy(F.xxhash64(F.lit("quality sample"), "id"), "id").limit(most_docs))
-    rows = docs.filter(F.length(text) <= most_chars).select(F.col(key).alias("id"), F.col(text).alias("text"))
+    start = F.pmod(F.xxhash64(key), F.greatest(F.length(text) - most_chars, F.lit(0)) + 1) + 1
+    piece = F.substring(F.col(text), start.cast("int"), F.lit(most_chars))
+    rows = docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("id"), piece.alias("text"))
     rows = rows.join(F.broadcast(drawn), "id").groupBy("id").agg(F.min("text").alias("text"), F.min("label").alias("label"))
     return [(r["text"], r["label"]) for r in sorted(rows.collect(), key=lambda r: r["id"])]
 

@@ -3,9 +3,11 @@
 Totals are sums, so a batch of changes only adds to them: an inserted document
 counts its tokens and itself once, a deleted one takes both back, and a
 revised count adds the difference. A committed batch is one small table of
-such sums. Its rows carry the batch's id, an id of the attempt and the number
-of rows that the attempt wrote. Reading takes one whole attempt per batch, so
-a batch may be committed again after a failure, or twice by mistake.
+such sums and a row that only marks the batch. Its rows carry the batch's id,
+an id of the attempt and the number of rows that the attempt wrote. Reading
+takes one whole attempt per batch, and a batch that has one is never written
+again. So it may be committed again after a failure, or twice by mistake, with
+the same rows or others.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,23 +62,43 @@ def signed_sums(changes: DataFrame) -> DataFrame:
     return sums.filter((F.col("documents") != 0) | (F.col("tokens") != 0))
 
 
+def whole_attempts(committed: DataFrame) -> DataFrame:
+    """``(batch_id, attempt)`` of the first attempt, in order of its id, that wrote all of its rows."""
+    attempts = committed.groupBy("batch_id", "attempt").agg(
+        F.count(F.lit(1)).alias("found"), F.max("attempt_rows").alias("attempt_rows"))
+    return attempts.filter("found = attempt_rows").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
+def is_committed(spark: SparkSession, ledger: str, batch_id: str) -> bool:
+    """Whether the ledger folder holds the whole batch; a folder that doesn't exist yet holds none."""
+    try:
+        committed = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return not whole_attempts(committed.filter(F.col("batch_id") == batch_id)).isEmpty()
+
+
 def commit_batch(changes: DataFrame, ledger: str, batch_id: str) -> None:
-    """Add a batch of changes to the ledger folder. Committing it again has no further effect."""
-    sums = write_and_reread(signed_sums(changes), "batch-sums")
+    """Add a batch of changes to the ledger folder. A batch that is there already stays as it is.
+
+    Batches without changes are recorded too. One batch must not be committed by two jobs at the same time.
+    """
+    spark = changes.sparkSession
+    if is_committed(spark, ledger, batch_id):
+        return
+    mark = spark.createDataFrame([(None, None, None, 0, 0)], "source string, lang string, tokenizer_version string, "
+                                                             "documents bigint, tokens bigint")
+    sums = write_and_reread(signed_sums(changes).union(mark), "batch-sums")
     rows = sums.select(F.lit(batch_id).alias("batch_id"), F.lit(uuid.uuid4().hex).alias("attempt"),
                        F.lit(sums.count()).cast("bigint").alias("attempt_rows"), *GROUPS, "documents", "tokens")
     rows.write.mode("append").parquet(ledger)
 
 
 def read_totals(committed: DataFrame) -> DataFrame:
-    """The totals of all groups that still have documents or tokens, from the rows of a ledger.
-
-    Of several attempts at a batch the first whole one in order of its id counts.
-    """
-    attempts = committed.groupBy("batch_id", "attempt").agg(
-        F.count(F.lit(1)).alias("found"), F.max("attempt_rows").alias("attempt_rows"))
-    whole = attempts.filter("found = attempt_rows").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    sums = committed.join(whole, ["batch_id", "attempt"]).groupBy(*GROUPS).agg(
+    """The totals of all groups that still have documents or tokens, from the rows of a ledger."""
+    sums = committed.join(whole_attempts(committed), ["batch_id", "attempt"]).groupBy(*GROUPS).agg(
         F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return sums.filter((F.col("documents") != 0) | (F.col("tokens") != 0))
 

@@ -116,3 +116,65 @@ def test_search_refuses_more_results_than_copies_kept(spark):
     with pytest.raises(ValueError):
         vector_search.search_index(index, vectors, k=4)
     assert vector_search.search_index(index, vectors, k=3).count() == 24
+
+
+def plain_phrases(text, sample):
+    """The greedy parse, phrase by phrase; a character that the sample lacks is a phrase of its own."""
+    count, at = 0, 0
+    while at < len(text):
+        end = at + 1
+        while end < len(text) and text[at:end + 1] in sample and text[at:end] in sample:
+            end += 1
+        count, at = count + 1, end
+    return count
+
+
+def test_phrase_counts_equal_a_plain_parse():
+    draw = random.Random(8)
+    make = lambda letters, n: "".join(draw.choice(letters) for _ in range(n))
+    samples = {"a": make("abc ", 300).strip(), "b": make("bcdö ", 300).strip(), "z": "".join(map(chr, range(0x4E00, 0x4E00 + 3000)))}
+    parser = language_id.CrossParser({k: " ".join(v.split()) for k, v in samples.items()})
+    texts = ["aöbö", "a", "ö", "", "xyz", *(" ".join(make("abcdöx ", draw.randrange(1, 60)).split()) for _ in range(200))]
+    counts, _ = parser.phrases(texts)
+    expected = [[plain_phrases(t, " ".join(samples[k].split())) for k in sorted(samples)] for t in texts]
+    assert counts.tolist() == expected
+
+
+def test_large_scripts_take_little_memory():
+    draw = random.Random(9)
+    samples = {str(i): "".join(chr(0x4E00 + 3000 * i + draw.randrange(3000)) for _ in range(40_000)) for i in range(4)}
+    parser = language_id.CrossParser(samples)
+    assert sum(part.nbytes for automaton in parser.automata for part in automaton) < 100_000_000
+    assert parser.classify([samples["2"][500:600]])[0] == ["2"]
+
+
+def test_wording_alone_tells_good_from_bad():
+    # Made-up texts of equal form; only the choice of words differs.
+    draw = random.Random(6)
+    shared = [f"{a}{b}" for a in ("the", "and", "with", "some", "more") for b in ("re", "se", "ly", "ing")]
+    topics = (["casino", "lottery", "jackpot", "bonus", "betting"], ["garden", "teacher", "library", "harbour", "orchard"])
+
+    def text(label):
+        return " ".join(draw.choice(topics[label]) if draw.random() < 0.15 else draw.choice(shared) for _ in range(60))
+
+    labels = [i % 2 for i in range(600)]
+    texts = [text(label) for label in labels]
+    scores = quality_model.train(texts[:400], labels[:400]).score(texts[400:])
+    assert np.mean((scores > 0.5) == np.array(labels[400:], dtype=bool)) > 0.95
+
+
+def test_long_labelled_texts_are_learned_from(spark):
+    docs = spark.createDataFrame([(i, f"w{i} " * 9000, 1) for i in range(6)] + [(9, None, 1)], "doc_id long, text string, id int")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, quality int")
+    found = quality_model.labelled_texts(docs, labels, most_chars=500)
+    assert [(len(text), label) for text, label in found] == [(500, i % 2) for i in range(6)]
+
+
+def test_hidden_text_is_never_a_block():
+    hidden = ["<template><div>later</div></template>", "<noscript><p>Please enable JavaScript</p></noscript>",
+              "<button><div>Subscribe</div></button>", "<select><option>One</select>", "<script>var p = '<p>code</p>'</script>"]
+    page = "<article><p>First part.</p>" + "<p>Next part.</p>".join(hidden) + "<p>Last part.</p></article>"
+    assert [b[0] for b in page_text.leaf_blocks(page)] == ["First part."] + ["Next part."] * 4 + ["Last part."]
+    # An element that is never closed ends with its container.
+    assert [b[0] for b in page_text.leaf_blocks("<nav><button>Menu<ul><li>Home</ul></nav><p>Text.</p>")] == ["Text."]
+    assert page_text.leaf_blocks("<div>" * 30_000 + "</section>" * 30_000 + "end")[0][0] == "end"

@@ -132,3 +132,20 @@ def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, [])
     assert near_duplicates.near_duplicates(docs).collect() == []
     assert line_rules.apply_line_rules(docs).collect() == []
+
+
+@pytest.mark.parametrize("length", [1000, 100_000])
+def test_long_chains_become_one_component(spark, length):
+    order = random.Random(length).sample(range(length), length)
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(length, length + 1), (length + 2, length + 2)], "a long, b long")
+    found = near_duplicates.components(links).groupBy("label").agg(F.collect_set("node").alias("nodes")).collect()
+    assert sorted(len(r.nodes) for r in found) == [2, length]
+
+
+def test_successive_versions_of_a_text_are_one_group(spark):
+    # Made-up versions, each about 82 percent like the one before.
+    words = [f"w{i}" for i in range(2000)]
+    rows = [(i, " ".join(words[4 * i:4 * i + 44])) for i in range(400)]
+    found = near_duplicates.near_duplicates(documents(spark, [(i, t, "s") for i, t in rows]), shingle_words=5).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == brute_components(rows, 5)
+    assert {r.component_id for r in found} == {0}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from emberscope.llm import packing, sentence_pieces, token_totals
-from emberscope.llm.byte_bpe import tokenizer_file
+from emberscope.llm.byte_bpe import encoder, tokenizer_file
 
 DRAW = random.Random(1)
 ODD = [None, "", " ", "  a  b ", "a" * 500, "\n\n x\n", "a\tb\r\nc", "▁x ▁", "日本語 \U0001f389", "\x00a",
@@ -76,3 +76,25 @@ def test_token_counts_equal_those_of_the_library(spark):
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     for r in token_totals.count_tokens(documents(spark), tokenizer_file()).collect():
         assert r.n_tokens == len(library.encode(ODD[r.doc_id] or "", add_special_tokens=False).ids)
+
+
+def test_very_long_white_space():
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    encode = encoder(tokenizer_file()).ids
+    for space in (" ", "\n", "\t", " \n", "　", "\x1c"):
+        for text in (f"one{space * 12_000}two", f"{space * 12_000}", f"a{space * 12_000}\nb {space * 15_000}<|endoftext|>c"):
+            assert encode(text) == library.encode(text, add_special_tokens=False).ids
+    assert encode("a" + " \t\n" * 700_000 + "b")
+
+
+def test_repeated_commits_change_nothing(spark, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    changes = lambda *new: spark.createDataFrame(
+        [("s", None, "v", None, n) for n in new], "source string, lang string, tokenizer_version string, old_tokens int, new_tokens int")
+    totals = lambda: [tuple(r) for r in token_totals.token_totals(spark, ledger).collect()]
+    token_totals.commit_batch(changes(), ledger, "empty")
+    assert totals() == []
+    for again in range(3):
+        token_totals.commit_batch(changes(5, 7) if not again else changes(100), ledger, "first")
+        token_totals.commit_batch(changes(1000), ledger, "empty")
+        assert totals() == [("s", None, "v", 2, 12)]
