@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberscope.llm.tables import SPACES, read_table, words_of, write_and_reread
+from emberscope.llm.tables import SPACES, free_name, read_table, words_of, write_and_reread
 
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\x0b\f\r"
@@ -158,13 +158,14 @@ def apply_line_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", h
     ``length`` is set anew for texts that lost lines. Columns stay as they were.
     """
     judged = judge_documents(write_and_reread(document_profiles(docs, key, text, host), "line-profiles"))
+    kept_key, removed = free_name(docs, "kept_key"), free_name(docs, "removed_lines")
     kept = judged.filter("kept").dropDuplicates(["row_key"]).select(
-        F.col("row_key").alias("kept_key"), F.col("removed").alias("removed_lines"))
-    rows = docs.join(kept, row_key(key, text, host) == F.col("kept_key"))
+        F.col("row_key").alias(kept_key), F.col("removed").alias(removed))
+    rows = docs.join(kept, row_key(key, text, host) == F.col(kept_key))
     clean = F.array_join(F.filter(F.split(text, "\n"), lambda l: ~F.array_contains(
-        "removed_lines", normalised_line_hash(l))), "\n")
-    rows = rows.withColumn(text, F.when(F.size("removed_lines") > 0, clean).otherwise(F.col(text)))
-    return rows.select(*[F.when(F.size("removed_lines") > 0, F.length(text)).otherwise(F.col(c)).cast(t).alias(c)
+        removed, normalised_line_hash(l))), "\n")
+    rows = rows.withColumn(text, F.when(F.size(removed) > 0, clean).otherwise(F.col(text)))
+    return rows.select(*[F.when(F.size(removed) > 0, F.length(text)).otherwise(F.col(c)).cast(t).alias(c)
                          if c == length else F.col(c) for c, t in docs.dtypes])
 
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberscope.llm.tables import LOWER, UPPER, read_table, words_of, write_and_reread
+from emberscope.llm.tables import LOWER, UPPER, free_name, read_table, words_of, write_and_reread
 
 TUPLES = 16  # tuples on each side; tables = TUPLES ** 2. About 2 in 100,000 pairs at 80 percent share no table cell
 TUPLE_SIZE = 3  # minhashes in a tuple; a table key holds twice as many
@@ -260,11 +260,12 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     found = near_duplicates(docs, key, text, **options).filter("kept")
     alone = found.filter("label is null").select("doc_id", "text_key").distinct()
     chosen = found.filter("label is not null").dropDuplicates(["label"]).select("doc_id", "text_key")
-    chosen = alone.union(chosen).select(F.col("doc_id").alias("kept_doc"), F.col("text_key").alias("kept_text"))
-    same = docs[key].cast("bigint").eqNullSafe(F.col("kept_doc")) & (text_key(docs[text]) == F.col("kept_text"))
+    kept_doc, kept_text = free_name(docs, "kept_doc"), free_name(docs, "kept_text")
+    chosen = alone.union(chosen).select(F.col("doc_id").alias(kept_doc), F.col("text_key").alias(kept_text))
+    same = docs[key].cast("bigint").eqNullSafe(F.col(kept_doc)) & (text_key(docs[text]) == F.col(kept_text))
     rows = docs.join(chosen, same)
     with_words = F.size(words_of(F.col(text))) > 0
-    copies = rows.filter(with_words).dropDuplicates(["kept_doc", "kept_text"])
+    copies = rows.filter(with_words).dropDuplicates([kept_doc, kept_text])
     return copies.union(rows.filter(~with_words)).select(*docs.columns)
 
 

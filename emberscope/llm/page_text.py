@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberscope.llm.page_layouts import labelled_pages
-from emberscope.llm.tables import read_table, text_slices
+from emberscope.llm.tables import free_name, read_table, text_slices
 
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -220,18 +220,19 @@ def extract_text(pages: DataFrame, field: BlockField, html: str = "html", to: st
     """
     kept = [c for c in pages.columns if c not in (html, to)]
     parameters = field.weights, np.array(field.moves), np.array(field.first)
+    whole = free_name(pages, "page_html")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         main_text = BlockField(*parameters).main_text
         for batch in batches:
-            for start, texts in text_slices(batch, "page_html"):
+            for start, texts in text_slices(batch, whole):
                 part = batch.slice(start, len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(list(map(main_text, texts)), pa.string())],
                     names=[*part.schema.names[:-1], to])
 
-    rows = pages.select(*kept, F.col(html).alias("page_html"))
-    return rows.mapInArrow(extract, rows.drop("page_html").schema.add(to, "string"))
+    rows = pages.select(*kept, F.col(html).alias(whole))
+    return rows.mapInArrow(extract, rows.drop(whole).schema.add(to, "string"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberscope.llm.byte_bpe import encoder
-from emberscope.llm.tables import text_slices, write_and_reread
+from emberscope.llm.tables import free_name, text_slices, write_and_reread
 
 GROUPS = ["source", "lang", "tokenizer_version"]
 LEDGER_SCHEMA = ("batch_id string, attempt string, attempt_rows bigint, source string, lang string, "
@@ -30,19 +30,19 @@ LEDGER_SCHEMA = ("batch_id string, attempt string, attempt_rows bigint, source s
 
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", to: str = "n_tokens") -> DataFrame:
     """``docs`` with the token count of each whole text in place of the text. Null texts have none."""
-    kept = [c for c in docs.columns if c not in (text, to)]
+    kept, counted = [c for c in docs.columns if c not in (text, to)], free_name(docs, "counted_text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(tokenizer).ids
         for batch in batches:
-            for start, texts in text_slices(batch, "counted_text"):
+            for start, texts in text_slices(batch, counted):
                 part = batch.slice(start, len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array([len(ids(t)) for t in texts], pa.int64())],
                     names=[*part.schema.names[:-1], to])
 
-    rows = docs.select(*kept, F.col(text).alias("counted_text"))
-    return rows.mapInArrow(count, rows.drop("counted_text").schema.add(to, "long"))
+    rows = docs.select(*kept, F.col(text).alias(counted))
+    return rows.mapInArrow(count, rows.drop(counted).schema.add(to, "long"))
 
 
 def signed_sums(changes: DataFrame) -> DataFrame:
