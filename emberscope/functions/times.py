@@ -34,24 +34,33 @@ def parse_alarm_time(c: Column) -> Column:
     return F.coalesce(iso, us)
 
 
-def quarter_end(ts: Column) -> Column:
-    """Last day of the calendar quarter holding a timestamp or date."""
-    return F.last_day(F.add_months(F.trunc(ts.cast("date"), "quarter"), 2))
+QUARTER = 3  # months
 
 
-def next_quarter_end(period: Column) -> Column:
-    """Quarter end three months later, snapped to month end (2015-09-30 -> 2015-12-31)."""
-    return F.last_day(F.add_months(period, 3))
+def period_end(ts: Column, months: int = QUARTER) -> Column:
+    """Last day of the calendar period holding a timestamp or date; periods of ``months`` months fill a year."""
+    day = ts.cast("date")
+    into_period = F.pmod(F.month(day) - 1, F.lit(months))
+    return F.last_day(F.add_months(day, F.lit(months - 1) - into_period))
+
+
+def shifted_period(period: Column, months: int) -> Column:
+    """The month end ``months`` later, or earlier if negative (2015-09-30 and 3 -> 2015-12-31)."""
+    return F.last_day(F.add_months(period, months))
 
 
-def previous_quarter_end(period: Column) -> Column:
-    """Quarter end three months earlier, snapped to month end (2015-12-31 -> 2015-09-30)."""
-    return F.last_day(F.add_months(period, -3))
+def period_ends(first, last, months: int = QUARTER) -> Column:
+    """Array of the ends of all periods from the one holding ``first`` to the one holding ``last``."""
+    month_starts = [F.trunc(period_end(F.lit(day), months), "month") for day in (first, last)]
+    starts = F.sequence(*month_starts, F.expr(f"INTERVAL {int(months)} MONTHS"))
+    return F.transform(starts, F.last_day)
 
 
-def quarter_starts(first_end, last_end) -> Column:
-    """Array of quarter-end dates from ``first_end`` to ``last_end`` inclusive, without gaps."""
-    start = F.trunc(F.lit(first_end).cast("date"), "quarter")
-    stop = F.trunc(F.lit(last_end).cast("date"), "quarter")
-    starts = F.sequence(start, stop, F.expr("INTERVAL 3 MONTHS"))
-    return F.transform(starts, lambda d: F.last_day(F.add_months(d, 2)))
+def quarter_end(ts: Column) -> Column:
+    """Last day of the calendar quarter holding a timestamp or date."""
+    return period_end(ts, QUARTER)
+
+
+def next_quarter_end(period: Column) -> Column:
+    """Quarter end three months later, snapped to month end (2015-09-30 -> 2015-12-31)."""
+    return shifted_period(period, QUARTER)

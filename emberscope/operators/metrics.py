@@ -52,6 +52,25 @@ def risk_report(scored: DataFrame, actual: str = "fire", predicted: str = "predi
     return binary_metrics(confusion_matrix(scored, actual, predicted), keep_counts=True)
 
 
+def errors_by_category(scored: DataFrame, profile: DataFrame, keys: list[str], categories: list[str],
+                       actual: str = "fire", predicted: str = "prediction") -> DataFrame:
+    """Confusion counts, recall and false alarm rate per value of each category that ``profile`` gives the keys.
+
+    A missing value is a level of its own. Rows are counted per key before they meet its categories, so
+    ``profile`` must have one row per key.
+    """
+    a, p = F.col(actual), F.col(predicted)
+    per_key = scored.groupBy(*keys).agg(*[F.count_if((a == fire) & (p == said)).alias(name)
+                                          for name, fire, said in zip(CONFUSION, (0, 0, 1, 1), (0, 1, 0, 1))])
+    levels = F.inline(F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).alias("level")) for c in categories]))
+    counts = (per_key.join(profile, keys).select(*CONFUSION, levels)
+                     .groupBy("category", "level").agg(*[F.sum(c).alias(c) for c in CONFUSION]))
+    tn, fp, fn, tp = map(F.col, CONFUSION)
+    share = lambda part, whole: _ratio(part.cast("double"), whole)
+    return counts.select("category", "level", (tn + fp + fn + tp).alias("cells"), (fn + tp).alias("fires"), *CONFUSION,
+                         share(tp, tp + fn).alias("recall"), share(fp, fp + tn).alias("false_alarm_rate"))
+
+
 def _score_counts(scored: DataFrame, actual: str, score: str) -> DataFrame:
     return (scored.groupBy(F.col(score).alias("threshold"))
                   .agg(F.count_if(F.col(actual) == 1).alias("pos"),

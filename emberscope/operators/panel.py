@@ -2,7 +2,8 @@
 
 A quarter is a calendar quarter named by its last day. The panel holds one
 row per quarter and universe area over the contiguous span of quarters that
-hold any timed incident or inspection. Event features stay in long form,
+hold any timed incident or inspection. Functions that take ``months`` build
+the same panel over calendar periods of another length. Event features stay in long form,
 ``(period, area, feature, value)``, holding only nonzero cells: the panel is
 sparse (most areas see no given code in a quarter), so the long form grows
 with events rather than with areas x quarters x vocabulary.
@@ -18,8 +19,7 @@ from emberscope.operators.profile import AREA_ROLLUP_ONLY, AREA_PROFILE_ONLY
 from emberscope.operators.inspections import INSPECTIONS_BY_AREA_ONLY
 from emberscope.operators.incidents import INCIDENT_UNION_CTE, ADDRESS_KEYS_CTE, INCIDENTS_BY_AREA_ONLY
 from emberscope.operators.metrics import METRICS_FROM_COUNTS_SQL
-from emberscope.functions import (quarter_end, next_quarter_end, previous_quarter_end,
-                                  quarter_starts, violation_tokens)
+from emberscope.functions import QUARTER, next_quarter_end, period_end, period_ends, shifted_period, violation_tokens
 
 AREA = ["TRACTCE10", "BLOCKCE10"]
 CELL = ["period", *AREA]
@@ -41,7 +41,7 @@ def panel_span(incidents_by_area: DataFrame, inspections_by_area: DataFrame):
     return row["lo"].date(), row["hi"].date()
 
 
-def quarter_grid(universe: DataFrame, span) -> DataFrame:
+def quarter_grid(universe: DataFrame, span, months: int = QUARTER) -> DataFrame:
     """Every universe area repeated over every quarter of ``span``.
 
     Each area row expands into its own quarters, so the grid is built where
@@ -50,32 +50,32 @@ def quarter_grid(universe: DataFrame, span) -> DataFrame:
     if span is None:
         return universe.select(F.lit(None).cast("date").alias("period"), *AREA).limit(0)
     first, last = span
-    return universe.select(F.explode(quarter_starts(first, last)).alias("period"), *AREA)
+    return universe.select(F.explode(period_ends(first, last, months)).alias("period"), *AREA)
 
 
 def quarter_label_panel(incidents_by_area: DataFrame, inspections_by_area: DataFrame,
-                        universe: DataFrame) -> DataFrame:
+                        universe: DataFrame, months: int = QUARTER) -> DataFrame:
     """One row per quarter and universe area with ``fire`` = 1 if a residential fire happened there."""
-    grid = quarter_grid(universe, panel_span(incidents_by_area, inspections_by_area))
+    grid = quarter_grid(universe, panel_span(incidents_by_area, inspections_by_area), months)
     fires = (incidents_by_area.filter(F.col("fire") == 1)
-             .select(quarter_end(F.col("alm_dttm")).alias("period"), *AREA)
+             .select(period_end(F.col("alm_dttm"), months).alias("period"), *AREA)
              .distinct()
              .withColumn("hit", F.lit(1)))
     return (grid.join(fires, CELL, "left")
                 .select(*CELL, F.coalesce(F.col("hit"), F.lit(0)).cast("int").alias(LABEL)))
 
 
-def _nonfire_cells(incidents_by_area: DataFrame, universe: DataFrame) -> DataFrame:
+def _nonfire_cells(incidents_by_area: DataFrame, universe: DataFrame, months: int = QUARTER) -> DataFrame:
     """Incidents per (quarter, universe area, non-fire code), counted before the areas are looked up."""
     return (incidents_by_area.filter((F.col("fire") == 0) & F.col("inci_type").isNotNull())
-            .groupBy(quarter_end(F.col("alm_dttm")).alias("period"), *AREA, "inci_type")
+            .groupBy(period_end(F.col("alm_dttm"), months).alias("period"), *AREA, "inci_type")
             .agg(F.count(F.lit(1)).alias("incidents"))
             .join(universe, AREA, "left_semi"))
 
 
-def nonfire_code_panel(incidents_by_area: DataFrame, universe: DataFrame) -> DataFrame:
+def nonfire_code_panel(incidents_by_area: DataFrame, universe: DataFrame, months: int = QUARTER) -> DataFrame:
     """Distinct (quarter, area, code) of non-fire incidents in universe areas."""
-    return _nonfire_cells(incidents_by_area, universe).select(*CELL, "inci_type")
+    return _nonfire_cells(incidents_by_area, universe, months).select(*CELL, "inci_type")
 
 
 def nonfire_code_totals(incidents_by_area: DataFrame, universe: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def nonfire_code_totals(incidents_by_area: DataFrame, universe: DataFrame) -> Da
             .agg(F.count(F.lit(1)).alias("cells"), F.sum("incidents").alias("incidents")))
 
 
-def inspection_count_panel(inspections_by_area: DataFrame, universe: DataFrame) -> DataFrame:
+def inspection_count_panel(inspections_by_area: DataFrame, universe: DataFrame, months: int = QUARTER) -> DataFrame:
     """Per quarter and universe area, the count of each inspection result and violation.
 
     Results and violation tokens are exploded together into one
@@ -97,7 +97,7 @@ def inspection_count_panel(inspections_by_area: DataFrame, universe: DataFrame)
                              lambda t: F.struct(F.lit("violation").alias("kind"), t.alias("value")))
     items = (inspections_by_area
              .filter(F.col("INSPECTION_DATE").isNotNull())
-             .select(quarter_end(F.col("INSPECTION_DATE")).alias("period"), *AREA,
+             .select(period_end(F.col("INSPECTION_DATE"), months).alias("period"), *AREA,
                      F.inline(F.concat(result, violations))))
     return (items.filter(F.col("value").isNotNull())
                  .groupBy(*CELL, "kind", "value").agg(F.count(F.lit(1)).alias("count"))
@@ -135,10 +135,10 @@ def feature_pruning_report(cells: DataFrame, min_total: int = MIN_FEATURE_TOTAL,
     return others.unionByName(label.withColumn("kept", F.lit(True)))
 
 
-def lagged_periods(label_panel: DataFrame) -> DataFrame:
+def lagged_periods(label_panel: DataFrame, months: int = QUARTER) -> DataFrame:
     """Panel periods whose preceding quarter is also a panel period."""
     periods = label_panel.select("period").distinct()
-    following = periods.select(next_quarter_end(F.col("period")).alias("period"))
+    following = periods.select(shifted_period(F.col("period"), months).alias("period"))
     return following.join(periods, "period", "left_semi")
 
 
@@ -181,7 +181,7 @@ def next_quarter_features(label_panel: DataFrame, cells: DataFrame, last_period,
 
 
 def event_feature_panel(label_panel: DataFrame, cells: DataFrame,
-                        min_total: int = MIN_FEATURE_TOTAL) -> DataFrame:
+                        min_total: int = MIN_FEATURE_TOTAL, months: int = QUARTER) -> DataFrame:
     """Pruned long-form features with their previous-quarter values.
 
     The lag pairs each cell with a copy shifted one quarter forward, both
@@ -192,12 +192,12 @@ def event_feature_panel(label_panel: DataFrame, cells: DataFrame,
     pruned = pruned_feature_cells(cells, min_total)
     as_is = F.struct(F.col("period").alias("period"), F.col("value").alias("value"),
                      F.lit(0.0).alias("prev_value"))
-    shifted = F.struct(next_quarter_end(F.col("period")).alias("period"), F.lit(0.0).alias("value"),
+    shifted = F.struct(shifted_period(F.col("period"), months).alias("period"), F.lit(0.0).alias("value"),
                        F.col("value").alias("prev_value"))
     # At most one row per calendar quarter of the panel span, so it is broadcast
     # rather than shuffling the feature rows by quarter (a handful of keys).
     both = (pruned.select(*AREA, "feature", F.inline(F.array(as_is, shifted)))
-                  .join(F.broadcast(lagged_periods(label_panel)), "period", "left_semi"))
+                  .join(F.broadcast(lagged_periods(label_panel, months)), "period", "left_semi"))
     summed = both.groupBy(*CELL, "feature").agg(F.sum("value").alias("value"),
                                                 F.sum("prev_value").alias("prev_value"))
     return summed.filter((F.col("value") != 0) | (F.col("prev_value") != 0))
@@ -221,7 +221,34 @@ def prior_feature_fire_rates(event_features: DataFrame, lagged: DataFrame, pruni
     return rows.withColumn("ratio", F.try_divide(share("present"), share("absent")))
 
 
-def label_with_previous_quarter(label_panel: DataFrame) -> DataFrame:
+def feature_drift_report(event_features: DataFrame, lagged: DataFrame, pruning: DataFrame,
+                         cutoff: str = HOLDOUT_CUTOFF) -> DataFrame:
+    """Per kept feature: its mean in the training and the test cells, and how far its distribution shifted.
+
+    ``shift`` is the largest difference between the shares of training and test cells that reach any one
+    value. Features are never negative, so the cells without a feature never need to be written out: they are
+    the ones that reach none of its values. Rows are counted per value first, which leaves the running sums
+    one row per distinct value of a feature.
+    """
+    in_training = F.col("period") <= F.lit(cutoff).cast("date")
+    sizes = lagged.agg(F.count_if(in_training).alias("train"), F.count_if(~in_training).alias("test")).first()
+    counts = (event_features.filter(F.col("value") != 0).groupBy("feature", "value")
+                            .agg(F.count_if(in_training).alias("train"), F.count_if(~in_training).alias("test")))
+    share = lambda c, part: F.try_divide(c.cast("double"), F.lit(sizes[part]))
+    reaching = Window.partitionBy("feature").orderBy(F.col("value").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    gap = F.abs(share(F.sum("train").over(reaching), "train") - share(F.sum("test").over(reaching), "test"))
+    found = (counts.withColumn("gap", gap).groupBy("feature")
+                   .agg(F.sum(F.col("value") * F.col("train")).alias("train"),
+                        F.sum(F.col("value") * F.col("test")).alias("test"), F.max("gap").alias("gap")))
+    # A feature without rows is 0 in every cell; a part without cells has neither means nor shifts.
+    mean = lambda part: share(F.coalesce(F.col(part), F.lit(0.0)), part)
+    both = F.lit(sizes["train"] > 0 and sizes["test"] > 0)
+    return pruning.filter("kept").select("feature").join(found, "feature", "left").select(
+        "feature", mean("train").alias("train_mean"), mean("test").alias("test_mean"),
+        F.when(both, F.coalesce("gap", F.lit(0.0))).alias("shift"))
+
+
+def label_with_previous_quarter(label_panel: DataFrame, months: int = QUARTER) -> DataFrame:
     """Panel rows with the same area's label one quarter earlier; the first quarter has none.
 
     The window is partitioned by area, so each task holds one area's quarters.
@@ -230,7 +257,7 @@ def label_with_previous_quarter(label_panel: DataFrame) -> DataFrame:
     lagged = label_panel.select(*CELL, LABEL,
                                 F.lag(LABEL).over(w).alias("fire_prev"),
                                 F.lag("period").over(w).alias("prev_period"))
-    return (lagged.filter(F.col("prev_period") == previous_quarter_end(F.col("period")))
+    return (lagged.filter(F.col("prev_period") == shifted_period(F.col("period"), -months))
                   .select(*CELL, LABEL, F.col("fire_prev").cast("int")))
 
 
@@ -403,6 +430,28 @@ counts AS (
   FROM dense GROUP BY feature)
 SELECT *, present_fires / nullif(present_cells, 0) / nullif(absent_fires / nullif(absent_cells, 0), 0) AS ratio FROM counts"""
 
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH {PANEL_CTE}, {FEATURE_CTE},
+dense AS (
+  SELECT t.feature, l.period <= DATE '2016-06-30' AS training, coalesce(c.value, 0) AS value
+  FROM feature_totals t CROSS JOIN label_with_previous_quarter l
+  LEFT JOIN feature_cells c ON c.feature = t.feature AND c.TRACTCE10 = l.TRACTCE10 AND c.BLOCKCE10 = l.BLOCKCE10
+    AND c.period = l.period
+  WHERE t.kept),
+per_value AS (
+  SELECT feature, value, count(*) FILTER (WHERE training) AS train, count(*) FILTER (WHERE NOT training) AS test
+  FROM dense GROUP BY feature, value),
+shares AS (
+  SELECT feature, sum(train) OVER upto / nullif(sum(train) OVER whole, 0) AS train_share,
+         sum(test) OVER upto / nullif(sum(test) OVER whole, 0) AS test_share
+  FROM per_value WINDOW upto AS (PARTITION BY feature ORDER BY value), whole AS (PARTITION BY feature)),
+shifts AS (SELECT feature, max(abs(train_share - test_share)) AS shift FROM shares GROUP BY feature),
+means AS (
+  SELECT feature, avg(value) FILTER (WHERE training) AS train_mean, avg(value) FILTER (WHERE NOT training) AS test_mean
+  FROM dense GROUP BY feature)
+SELECT t.feature, train_mean, test_mean, shift
+FROM feature_totals t LEFT JOIN means USING (feature) LEFT JOIN shifts USING (feature) WHERE t.kept"""
+
 HOLDOUT_SPLIT_SUMMARY_SQL = f"""
 WITH {PANEL_CTE}
 SELECT CASE WHEN period <= DATE '2016-06-30' THEN 'train' ELSE 'test' END AS split,

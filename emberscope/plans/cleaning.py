@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberscope.operators import census, incidents, inspections, parcels, profile, suggestions
+from emberscope.operators import census, incidents, inspections, parcels, profile, suggestions, violation_history
 from emberscope.plans.context import AreaTables
 from emberscope.session import new_run_dir
 
@@ -193,3 +193,15 @@ def area_profile_with_census(spark: SparkSession, data_dir: str, out_dir: str |
     path = f"{out_dir or new_run_dir(spark, 'area-profile')}/area_profile_with_census"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def violation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each residential property had open violations, and which."""
+    t = AreaTables(spark, data_dir)
+    return violation_history.violation_episodes(t.inputs.inspections, t.address_book)
+
+
+def fires_with_inspection_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What inspectors knew of each burnt property before the fire."""
+    t = AreaTables(spark, data_dir)
+    return violation_history.fires_with_inspection_history(t.incident_union, t.address_book, t.inputs.inspections)

@@ -11,7 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberscope.operators import census, incidents, inspections, panel, parcels, profile
+from emberscope.functions import QUARTER
+from emberscope.operators import census, incidents, inspections, model_matrix, panel, parcels, profile
 from emberscope.sources.tables import Inputs
 
 
@@ -23,12 +24,22 @@ class AreaTables:
     ``spark.checkpoint.dir``. Each is then computed once per job, later plans
     start from the written files instead of repeating the whole cleaning
     lineage, and a lost executor re-reads the files rather than recomputing.
+
+    The panel has quarters, or calendar periods of ``months`` months.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, file_format: str = "parquet", months: int = QUARTER):
         self.spark = spark
+        self.months = months
         self.inputs = Inputs(spark, data_dir, file_format)
 
+    def with_periods(self, months: int) -> AreaTables:
+        """The same area tables with a panel over periods of another length."""
+        other = AreaTables(self.spark, self.inputs.root, self.inputs.file_format, months)
+        for name in ("area_profile", "incidents_by_area", "static_features"):
+            other.__dict__[name] = getattr(self, name)
+        return other
+
     @staticmethod
     def _shared(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
@@ -73,6 +84,11 @@ class AreaTables:
     def incidents_by_area(self) -> DataFrame:
         return self._shared(incidents.incidents_by_area(self.incident_union, self.address_book, self.crosswalk))
 
+    @cached_property
+    def static_features(self) -> DataFrame:
+        """Profile and census features of each area, which every model reads."""
+        return self._shared(model_matrix.area_features(self.area_profile, census.census_estimates_long(self.census)))
+
     # -- panel --------------------------------------------------------------
     @cached_property
     def universe(self) -> DataFrame:
@@ -81,15 +97,15 @@ class AreaTables:
     @cached_property
     def label_panel(self) -> DataFrame:
         return self._shared(panel.quarter_label_panel(self.incidents_by_area, self.inspection_range,
-                                                      self.universe))
+                                                      self.universe, self.months))
 
     @cached_property
     def code_panel(self) -> DataFrame:
-        return panel.nonfire_code_panel(self.incidents_by_area, self.universe)
+        return panel.nonfire_code_panel(self.incidents_by_area, self.universe, self.months)
 
     @cached_property
     def count_panel(self) -> DataFrame:
-        return panel.inspection_count_panel(self.inspections_by_area, self.universe)
+        return panel.inspection_count_panel(self.inspections_by_area, self.universe, self.months)
 
     @cached_property
     def feature_cells(self) -> DataFrame:
@@ -97,11 +113,11 @@ class AreaTables:
 
     @cached_property
     def lagged_labels(self) -> DataFrame:
-        return panel.label_with_previous_quarter(self.label_panel)
+        return panel.label_with_previous_quarter(self.label_panel, self.months)
 
     @cached_property
     def event_features(self) -> DataFrame:
-        return panel.event_feature_panel(self.label_panel, self.feature_cells)
+        return panel.event_feature_panel(self.label_panel, self.feature_cells, months=self.months)
 
 
 class StoredAreaTables(AreaTables):

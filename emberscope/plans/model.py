@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberscope.functions import next_quarter_end
-from emberscope.operators import census, inspections, metrics, model_matrix as mm, panel
+from emberscope.operators import inspections, metrics, model_matrix as mm, panel
 from emberscope.operators.boosting import Fit, StumpBooster, StumpEnsemble, feature_weights
 from emberscope.operators.ranking import rank_descending
 from emberscope.operators.panel import AREA, CELL, HOLDOUT_CUTOFF, LABEL
+from emberscope.operators.profile import ENCODED_CATEGORIES
 from emberscope.plans.context import AreaTables
 from emberscope.session import new_run_dir
 
@@ -44,10 +45,9 @@ class RiskModel:
     def cell_features(self) -> DataFrame:
         return mm.cell_features(self.tables.event_features, self.lagged_only).checkpoint(eager=True)
 
-    @cached_property
+    @property
     def area_features(self) -> DataFrame:
-        estimates = census.census_estimates_long(self.tables.census)
-        return mm.area_features(self.tables.area_profile, estimates).checkpoint(eager=True)
+        return self.tables.static_features
 
     def matrix(self) -> DataFrame:
         return mm.model_matrix(self.cells, self.cell_features, self.area_features, self.cutoff_text)
@@ -154,6 +154,22 @@ class BacklogComparison:
         return self.cells.join(rows, CELL, "left").select(*CELL, LABEL, self.FEATURE, "prediction_without", "prediction_with")
 
 
+# Lengths of a panel period that the study can choose from, in months.
+PERIOD_LENGTHS = {"month": 1, "quarter": 3, "half-year": 6}
+
+
+def report_by_period_length(tables: AreaTables, cutoff: str = HOLDOUT_CUTOFF, rounds: int = ROUNDS) -> DataFrame:
+    """The holdout report of one risk model per period length, each with a panel and features of its own."""
+    reports = []
+    for name, months in PERIOD_LENGTHS.items():
+        m = RiskModel(tables.with_periods(months), cutoff=cutoff, rounds=rounds)
+        reports.append(m.report().select(
+            F.lit(name).alias("period_length"), F.lit(m.train_cells().count()).alias("train_cells"),
+            F.expr("tn + fp + fn + tp").alias("cells"), F.expr("fn + tp").alias("fires"),
+            *metrics.CONFUSION, *metrics.RATIOS).checkpoint(eager=True))
+    return reduce(DataFrame.union, reports)
+
+
 class NextQuarterForecast:
     """Scores every area for the quarter after the panel's last one.
 
@@ -203,6 +219,17 @@ def risk_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return RiskModel(AreaTables(spark, data_dir)).report()
 
 
+def risk_model_errors_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the risk model misses fires or raises false alarms, per value of each area category."""
+    t = AreaTables(spark, data_dir)
+    return metrics.errors_by_category(RiskModel(t).predictions(), t.area_profile, AREA, list(ENCODED_CATEGORIES), LABEL)
+
+
+def period_length_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well fires can be told per month, per quarter and per half-year."""
+    return report_by_period_length(AreaTables(spark, data_dir))
+
+
 def lagged_only_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return RiskModel(AreaTables(spark, data_dir), lagged_only=True).report()
 

@@ -57,6 +57,13 @@ def prior_feature_fire_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.prior_feature_fire_rates(t.event_features, t.lagged_labels, pruning)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which panel features changed since the training quarters; large shifts mean that the model is out of date."""
+    t = AreaTables(spark, data_dir)
+    pruning = panel.feature_pruning_report(t.feature_cells, label_panel=t.label_panel)
+    return panel.feature_drift_report(t.event_features, t.lagged_labels, pruning)
+
+
 def panel_refresh_revisions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the older extract's incidents per quarter and area, then add the newer extract, which comes twice.
 
