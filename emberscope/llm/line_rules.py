@@ -12,7 +12,7 @@ near-duplicate detection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberscope.llm.tables import SPACES, free_name, read_table, words_of, write_and_reread
@@ -116,13 +116,16 @@ def boilerplate_lines(profiles: DataFrame, min_documents: int = LINE_MIN_DOCUMEN
     frequent = (held.groupBy("host", "line").agg(F.count(F.lit(1)).alias("holders"))
                     .filter(F.col("holders") >= min_documents).join(hosts, "host")
                     .filter(F.col("holders") > F.col("allowed")).drop("holders"))
-    holders = held.join(frequent, ["host", "line"]).distinct().withColumn("holder", F.xxhash64("host", "line", "document"))
+    # Repeats are dropped by the holder's own key, so that the holders of one common line spread over all tasks.
+    holders = held.join(frequent, ["host", "line"]).withColumn("holder", F.xxhash64("host", "line", "document")) \
+                  .dropDuplicates(["holder"])
     sketches = profiles.select("document", "sketches").dropDuplicates(["document"])
     holders = write_and_reread(holders.join(sketches, "document").drop("document"), "line-holders")
     values = holders.select("holder", F.explode("sketches").alias("sketch"), "host", "line").select(
         "holder", F.xxhash64("host", "line", "sketch").alias("value"))
-    alike = values.withColumn("alike", F.count(F.lit(1)).over(Window.partitionBy("value"))).filter("alike > 1")
-    alike = alike.groupBy("holder").agg(F.sort_array(F.collect_list("alike"), asc=False).alias("alike"))
+    # Written first, so that a value with very many holders can be split in the join.
+    shared = write_and_reread(values.groupBy("value").agg(F.count(F.lit(1)).alias("alike")).filter("alike > 1"), "shared-sketches")
+    alike = values.join(shared, "value").groupBy("holder").agg(F.sort_array(F.collect_list("alike"), asc=False).alias("alike"))
     copies = F.coalesce(F.get("alike", F.floor(F.size("sketches") * 2 / 3).cast("int")), F.lit(1))
     different = holders.join(alike, "holder", "left").select("host", "line", "allowed", (1 / copies).alias("part")) \
                        .groupBy("host", "line", "allowed").agg(F.round(F.sum("part"), 6).alias("different"))
