@@ -1,9 +1,15 @@
 """Approximate nearest neighbours with one navigable small-world graph per shard.
 
-Distinct vectors are dealt at random into shards of about equal size. Each
-shard gets a hierarchical graph, kept as one row per node: its vector and its
-neighbours in every layer as one flat array. A query walks the graph of every
-shard, and the best results of all shards are merged.
+Distinct vectors are dealt into clusters of similar direction, and each cluster
+into one or more shards of about equal size. Each shard gets a hierarchical
+graph, kept as one row per node: its vector and its neighbours in every layer
+as one flat array. A query walks the graphs of the clusters nearest to it, and
+the best results of all shards are merged.
+
+How many clusters a query visits is measured: a sample of the queries is
+compared with all vectors, and the clusters that hold nearly all of their true
+neighbours are enough. Vectors that form groups, as those of texts and images
+do, need few clusters however many there are; vectors without any order need all.
 
 Nearness is the inner product. Graphs are built over vectors lengthened by one
 component that gives all of them the same norm, so that the largest inner
@@ -15,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +35,10 @@ QUERIES_TOGETHER = 20_000  # queries that one task takes through one shard, abou
 LINKS = 16  # neighbours of a node in the upper layers; twice as many in the lowest
 BEAM = 96  # nodes that a search keeps in view; building keeps half as many
 BLOCK = 256  # vectors that move in lockstep
+CLUSTERS = 1_024  # clusters at most; larger ones take several shards each
+SAMPLED = 32  # vectors per cluster from which the clusters' centres are fitted, about
+TRIALS = 256  # queries that are compared with all vectors to see how many clusters are enough, about
+WITHIN_REACH = 0.99  # share of true neighbours that the visited clusters must hold
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -194,16 +205,64 @@ def distinct_vectors(vectors: DataFrame, key: str, vector: str, copies: int) ->
                 .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Each row at length one; no component overflows on the way."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
+
+
+def _nearest_centre(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([(directions[i:i + 4096] @ centres.T).argmax(axis=1) for i in range(0, len(directions), 4096)])
+
+
+def fit_centres(vectors: DataFrame, total: int, clusters: int, turns: int = 10) -> np.ndarray:
+    """Directions of ``clusters`` cluster centres, fitted on about ``SAMPLED`` of the ``total`` vectors per cluster."""
+    largest = F.array_max(F.transform("vector", F.abs))
+    sample = vectors.filter(F.pmod(F.xxhash64("vector"), F.lit(max(total, 1))) < max(1_000, SAMPLED * clusters)).select(
+        F.transform("vector", lambda x: (x / largest).cast("float")).alias("vector")).orderBy("vector").toArrow()
+    if not len(sample):
+        return np.zeros((1, 1), dtype=np.float32)
+    points = _directions(_matrix(sample["vector"]))
+    centres = points[np.random.default_rng(3).permutation(len(points))[:clusters]]
+    for _ in range(turns):
+        nearest = _nearest_centre(points, centres)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, points)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 1e-6, sums / np.maximum(length, 1e-6), centres)
+    return centres
+
+
+def deal_into_shards(vectors: DataFrame, centres: np.ndarray, shard_vectors: int) -> DataFrame:
+    """``vectors`` with their ``cluster``, and a ``shard`` that holds about ``shard_vectors`` of one cluster."""
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                cluster = _nearest_centre(_directions(_matrix(batch.column("vector"))), centres)
+                yield batch.append_column("cluster", pa.array(cluster, pa.int32()))
+
+    dealt = write_and_reread(vectors.mapInArrow(assign, "vector array<double>, ids array<bigint>, cluster int"), "clusters")
+    sizes = {row["cluster"]: row["count"] for row in dealt.groupBy("cluster").count().collect()}
+    parts = [max(1, round(sizes.get(c, 0) / shard_vectors)) for c in range(len(centres))]
+    first = np.cumsum([0, *parts[:-1]]).tolist()
+    # A large cluster is dealt by hash over shards of its own, so that none outgrows a task.
+    of_cluster = lambda numbers: F.get(F.lit(numbers).cast("array<int>"), F.col("cluster"))
+    return dealt.withColumn("shard", (of_cluster(first) + F.pmod(F.xxhash64("vector"), of_cluster(parts))).cast("int"))
+
+
 def build_index(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", copies: int = 21,
                 shard_vectors: int = SHARD_VECTORS) -> DataFrame:
-    """One row per distinct vector: shard, node, ids, vector and its neighbours in every layer.
+    """One row per distinct vector: cluster, shard, node, ids, vector and its neighbours in every layer.
+
+    The first node of each shard also has the centre of its cluster.
 
     Vectors that are null, zero or hold a null or non-finite component are
     left out, as are rows without an id. All vectors need the same length.
     """
     rows = write_and_reread(distinct_vectors(vectors, key, vector, copies), "vectors")
-    shards = max(1, math.ceil(rows.count() / shard_vectors))
-    rows = rows.select(F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"), "ids", "vector")
+    total = rows.count()
+    centres = fit_centres(rows, total, min(CLUSTERS, max(1, math.ceil(total / shard_vectors))))
+    rows = deal_into_shards(rows, centres, shard_vectors)
 
     def build(table: pa.Table) -> pa.Table:
         order = np.random.default_rng(len(table)).permutation(len(table))
@@ -215,13 +274,16 @@ def build_index(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddin
         graph = SmallWorldGraph(np.column_stack([points, longer]).astype(np.float32))
         links = np.concatenate(graph.layers, axis=1)
         ends = np.arange(len(links) + 1, dtype=np.int32) * links.shape[1]
-        return pa.table({"shard": table["shard"], "node": pa.array(np.arange(len(table)), pa.int32()),
+        centre = [centres[table["cluster"][0].as_py()].tolist()] + [None] * (len(table) - 1)
+        return pa.table({"cluster": table["cluster"], "centre": pa.array(centre, pa.list_(pa.float32())),
+                         "shard": table["shard"], "node": pa.array(np.arange(len(table)), pa.int32()),
                          "ids": table["ids"], "vector": table["vector"],
                          "copies": pa.array(np.full(len(table), copies), pa.int32()),
                          "neighbours": pa.ListArray.from_arrays(ends, links.ravel())})
 
     return rows.groupBy("shard").applyInArrow(
-        build, "shard int, node int, ids array<bigint>, vector array<double>, copies int, neighbours array<int>")
+        build, "cluster int, centre array<float>, shard int, node int, ids array<bigint>, vector array<double>, "
+               "copies int, neighbours array<int>")
 
 
 def _graph(table: pa.Table) -> tuple[pa.Table, SmallWorldGraph]:
@@ -235,6 +297,78 @@ def _graph(table: pa.Table) -> tuple[pa.Table, SmallWorldGraph]:
     return table, graph
 
 
+class Clusters(NamedTuple):
+    """The clusters of an index that hold vectors: their numbers in rising order, centres and shards."""
+
+    numbers: np.ndarray
+    centres: np.ndarray
+    shards: list[list[int]]
+
+
+def read_clusters(index: DataFrame) -> Clusters:
+    """One row per shard reaches the driver."""
+    shards: dict[int, list[int]] = {}
+    centres = {}
+    for row in index.filter("node = 0").select("cluster", "shard", "centre").orderBy("cluster", "shard").collect():
+        shards.setdefault(row["cluster"], []).append(row["shard"])
+        centres[row["cluster"]] = row["centre"]
+    return Clusters(np.array(list(shards), dtype=np.int64), np.array(list(centres.values()), dtype=np.float32), list(shards.values()))
+
+
+def clusters_to_visit(index: DataFrame, queries: DataFrame, clusters: Clusters, k: int,
+                      share: float = WITHIN_REACH) -> int:
+    """How many of its nearest clusters a query must visit to meet ``share`` of its true ``k`` nearest vectors.
+
+    Measured on about ``TRIALS`` of the ``queries`` (query_id, query), each compared with every vector.
+    """
+    if len(clusters.numbers) < 2:
+        return len(clusters.numbers)
+    trials = queries.filter(F.pmod(F.xxhash64("query_id"), F.lit(max(queries.count(), 1))) < TRIALS).orderBy("query_id").toArrow()
+    if not len(trials):
+        return len(clusters.numbers)
+    own, wanted = trials["query_id"].to_numpy(), _directions(_matrix(trials["query"]))
+    places = np.argsort(np.argsort(-(wanted @ clusters.centres.T), axis=1, kind="stable"), axis=1)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, place = np.full((len(own), k), -np.inf), np.zeros((len(own), k), dtype=np.int64)
+        for batch in batches:
+            if not len(batch):
+                continue
+            found = wanted @ _matrix(batch.column("vector")).T
+            ids = batch.column("ids")
+            row, ids = np.repeat(np.arange(len(ids)), ids.value_lengths().to_numpy()), ids.flatten().to_numpy()
+            itself = np.isin(ids, own)
+            found[np.searchsorted(own, ids[itself]), row[itself]] = -np.inf
+            scores = np.concatenate([scores, found], axis=1)
+            place = np.concatenate([place, places[:, np.searchsorted(clusters.numbers, batch.column("cluster").to_numpy())]], axis=1)
+            best = _top(scores, k)
+            scores, place = np.take_along_axis(scores, best, 1), np.take_along_axis(place, best, 1)
+        trial, column = np.nonzero(np.isfinite(scores))
+        yield pa.RecordBatch.from_arrays([pa.array(trial, pa.int32()), pa.array(scores[trial, column]),
+                                          pa.array(place[trial, column], pa.int32())], names=["trial", "score", "place"])
+
+    best = Window.partitionBy("trial").orderBy(F.desc("score"), "place")
+    found = (index.select("cluster", "ids", "vector").mapInArrow(nearest, "trial int, score double, place int")
+                  .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+                  .groupBy("place").count().collect())
+    counts = np.zeros(len(clusters.numbers))
+    for row in found:
+        counts[row["place"]] = row["count"]
+    return int(np.searchsorted(np.cumsum(counts), share * counts.sum())) + 1 if found else len(counts)
+
+
+def send_to_shards(queries: DataFrame, clusters: Clusters, visits: int) -> DataFrame:
+    """``queries`` with the ``shards`` of the ``visits`` clusters nearest to each."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch) and visits:
+                near = _top(_directions(_matrix(batch.column("query"))) @ clusters.centres.T, visits)
+                visited = [[shard for cluster in row for shard in clusters.shards[cluster]] for row in near.tolist()]
+                yield batch.append_column("shards", pa.array(visited, pa.list_(pa.int32())))
+
+    return queries.mapInArrow(send, "query_id bigint, query array<double>, shards array<int>")
+
+
 def search_index(index: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id",
                  vector: str = "embedding", queries_together: int = QUERIES_TOGETHER) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each query, without the query's own id.
@@ -243,18 +377,22 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 20, key: str = "
     repeated queries have one. ``k`` must be below the ``copies`` that the index
     was built with, as further copies of a vector would be missing.
     """
-    shards = index.select("shard", "copies").distinct().collect()
-    if any(k >= row["copies"] for row in shards):
+    fewest = index.agg(F.min("copies")).first()[0]
+    if fewest is not None and k >= fewest:
         raise ValueError(f"k = {k} needs an index built with copies > {k}")
     asked = write_and_reread(queries.filter(_usable(F.col(vector)) & F.col(key).isNotNull()).select(
         F.col(key).cast("bigint").alias("query_id"), F.col(vector).cast("array<double>").alias("query"))
         .dropDuplicates(["query_id"]), "queries")
-    parts = max(1, math.ceil(asked.count() / queries_together))
-    part = F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")
-    # Every query visits every shard; a group is one shard with one part of the queries.
-    asked = asked.withColumn("part", part).withColumn("shard", F.explode(
-        F.lit([row["shard"] for row in shards]).cast("array<int>")))
-    copies = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    clusters = read_clusters(index)
+    visits = clusters_to_visit(index, asked, clusters, k)
+    asked = write_and_reread(send_to_shards(asked, clusters, visits), "sent-queries")
+    asked = asked.select("query_id", "query", F.explode("shards").alias("shard"))
+    # A group is one shard with one part of the queries that visit it.
+    parts = write_and_reread(asked.groupBy("shard").agg(
+        F.ceil(F.count(F.lit(1)) / queries_together).cast("int").alias("parts")), "query-parts")
+    asked = asked.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("query_id"), "parts").cast("int")).drop("parts")
+    copies = index.drop("cluster", "centre").join(parts, "shard").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
     def search(nodes: pa.Table, wanted: pa.Table) -> pa.Table:
         out = {name: [np.zeros(0, dtype=t)] for name, t in (("query_id", "i8"), ("vec_id", "i8"), ("score", "f8"))}

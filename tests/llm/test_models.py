@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emberscope.llm import language_id, page_text, quality_model, vector_search
 from emberscope.llm.page_layouts import labelled_pages
-from emberscope.llm.tables import read_table
+from emberscope.llm.tables import read_table, write_and_reread
 
 
 def test_held_out_documents_get_their_language(spark, sf001):
@@ -102,12 +102,33 @@ def test_nearest_vectors_are_found(spark):
     assert hits >= 0.9 * len(found)
 
 
+def test_queries_visit_only_clusters_near_them(spark):
+    draw = np.random.default_rng(6)
+    groups = draw.normal(size=(40, 16))
+    which = np.where(np.arange(4000) % 3 == 0, 0, np.arange(4000) % 40)  # one group holds a third of all
+    points = groups[which] + draw.normal(size=(4000, 16)) * 0.1
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    index = write_and_reread(vector_search.build_index(vectors, shard_vectors=200), "test-index")
+    assert index.count() == 4000 and index.groupBy("shard").count().agg(F.max("count")).first()[0] <= 400
+    queries = vectors.filter("vec_id % 20 = 0")
+    clusters = vector_search.read_clusters(index)
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    assert vector_search.clusters_to_visit(index, asked, clusters, 10) <= len(clusters.numbers) / 2
+    found = vector_search.search_index(index, queries, k=10).toPandas()
+    assert len(found) == 200 * 10
+    exact = {q: [i for i in np.argsort(-(points @ points[q])) if i != q][:10] for q in range(0, 4000, 20)}
+    assert sum(i in exact[q] for q, i in zip(found.query_id, found.vec_id)) >= 0.9 * len(found)
+
+
 def test_search_with_few_or_no_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (20, [2.0, 0.0]), (21, [2.0, 0.0])], "vec_id bigint, embedding array<float>")
     search = lambda v: [tuple(r) for r in vector_search.search_index(vector_search.build_index(v), v).orderBy("query_id", "rank").collect()]
     assert search(vectors)[:2] == [(0, 1, 20, 2.0), (0, 2, 21, 2.0)]
     assert len(search(vectors)) == 6
     assert search(vectors.limit(0)) == []
+    empty = vector_search.build_index(vectors.limit(0))
+    assert vector_search.search_index(empty, vectors).count() == 0
 
 
 def test_search_refuses_more_results_than_copies_kept(spark):
