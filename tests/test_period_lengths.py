@@ -40,6 +40,15 @@ def test_longer_periods_hold_the_fires_of_the_shorter_ones(tables):
         assert {k for k, fire in merged.items() if fire} == {k for k, fire in labels[months].items() if fire}
 
 
+def test_inspections_are_counted_once_for_all_lengths(spark, sf0001, monkeypatch):
+    tables, count, calls = AreaTables(spark, sf0001), panel.inspection_count_panel, []
+    monkeypatch.setattr(panel, "inspection_count_panel", lambda *args, **named: calls.append(1) or count(*args, **named))
+    found = {months: sorted(map(tuple, tables.with_periods(months).count_panel.collect())) for months in (1, 3, 6)}
+    assert len(calls) == 1
+    for months, rows in found.items():
+        assert rows == sorted(map(tuple, count(tables.inspections_by_area, tables.universe, months).collect()))
+
+
 def test_one_report_per_period_length(tables):
     rows = {r.period_length: r for r in model.report_by_period_length(tables, rounds=3).collect()}
     assert set(rows) == {"month", "quarter", "half-year"}
