@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 # Text written for a null value, so that it differs from the empty string.
 NULL_MARKER = "\\N"
+# Texts may hold line breaks, so one task reads a whole file; files of this many rows keep every task small.
+ROWS_PER_FILE = 500_000
 
 _COMMON = {
     "header": "true",
@@ -35,8 +37,8 @@ READ_OPTIONS = {**_COMMON, "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
 
 
 def write_area_csv(df: DataFrame, path: str) -> None:
-    """Write a table as a headed CSV folder, replacing that folder's previous content."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write a table as a headed CSV folder of many small files, replacing that folder's previous content."""
+    df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_area_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -84,6 +84,16 @@ def test_csv_keeps_spaces_quotes_empty_and_null(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_no_csv_file_grows_with_the_table(spark, monkeypatch):
+    from emberscope.sources import delimited
+    monkeypatch.setattr(delimited, "ROWS_PER_FILE", 10)
+    df, path = spark.range(0, 95, numPartitions=1), f"{fresh_dir()}/t"
+    delimited.write_area_csv(df, path)
+    back = delimited.read_area_csv(spark, path, df.schema)
+    assert sorted(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) == [5] + 9 * [10]
+    assert back.distinct().count() == 95
+
+
 def test_streaming_matches_batch_and_restarts_cleanly(spark, odd):
     out = fresh_dir()
     result = streaming_incidents_by_area(spark, odd, out)
