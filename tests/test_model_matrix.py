@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from emberscope.operators.model_matrix import model_matrix
+from emberscope.operators.model_matrix import cell_features, model_matrix
 
 CELLS = "period date, TRACTCE10 int, BLOCKCE10 int, fire int, fire_prev int"
 CELL_FEATURES = "period date, TRACTCE10 int, BLOCKCE10 int, feature string, value double"
@@ -33,3 +33,12 @@ def test_features_of_one_name_are_added_up(spark):
     own = spark.createDataFrame([(Q1, 1, 1, "result:x_prev", 2.0), (Q1, 1, 1, "result:x_prev", 3.0)], CELL_FEATURES)
     [row] = model_matrix(cells, own, spark.createDataFrame([], AREA_FEATURES)).collect()
     assert row["features"] == {"result:x_prev": 5.0}
+
+
+def test_cell_features_read_the_event_features_once(spark):
+    events = spark.createDataFrame([(Q1, 1, 1, "fire", 1.0, 1.0), (Q1, 1, 1, "code:300", 2.0, 0.0)],
+                                   "period date, TRACTCE10 int, BLOCKCE10 int, feature string, value double, prev_value double")
+    both = cell_features(events)
+    assert {(r.feature, r.value) for r in both.collect()} == {("fire_prev", 1.0), ("code:300", 2.0)}
+    assert [r.feature for r in cell_features(events, lagged_only=True).collect()] == ["fire_prev"]
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
