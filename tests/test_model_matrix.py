@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from emberscope.operators.model_matrix import cell_features, model_matrix
+from emberscope.operators.panel import event_feature_panel
 
 CELLS = "period date, TRACTCE10 int, BLOCKCE10 int, fire int, fire_prev int"
 CELL_FEATURES = "period date, TRACTCE10 int, BLOCKCE10 int, feature string, value double"
@@ -42,3 +43,13 @@ def test_cell_features_read_the_event_features_once(spark):
     assert {(r.feature, r.value) for r in both.collect()} == {("fire_prev", 1.0), ("code:300", 2.0)}
     assert [r.feature for r in cell_features(events, lagged_only=True).collect()] == ["fire_prev"]
     assert both._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_event_features_are_summed_without_their_names(spark):
+    cells = spark.createDataFrame([(q, 1, 1, "code:300", 20.0) for q in (Q1, date(2016, 6, 30))], CELL_FEATURES)
+    labels = spark.createDataFrame([(q, 1, 1, 0) for q in (Q1, date(2016, 6, 30))], "period date, TRACTCE10 int, BLOCKCE10 int, fire int")
+    found = event_feature_panel(labels, cells)
+    assert [tuple(r) for r in found.collect()] == [(date(2016, 6, 30), 1, 1, "code:300", 20.0, 20.0)]
+    [sums] = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+              if "Aggregate [" in line and "prev_value" in line]
+    assert "feature" not in sums
