@@ -9,11 +9,12 @@ from emberscope.functions.text import (code_starts_with_fire, leading_digit, str
                                        scrub_street, violation_tokens)
 from emberscope.functions.times import (QUARTER, next_quarter_end, parse_alarm_time, parse_inspection_time, period_end,
                                         period_ends, quarter_end, shifted_period)
+from emberscope.functions.rows import with_values
 from emberscope.functions.census import block_group_from_label, is_block_group_label, numeric_value, tract_from_label
 
 __all__ = [
     "code_starts_with_fire", "leading_digit", "strip_spaces", "scrub_street", "violation_tokens",
     "parse_alarm_time", "parse_inspection_time", "quarter_end", "next_quarter_end",
     "QUARTER", "period_end", "period_ends", "shifted_period", "block_group_from_label", "tract_from_label",
-    "is_block_group_label", "numeric_value",
+    "is_block_group_label", "numeric_value", "with_values",
 ]

@@ -64,3 +64,10 @@ def test_every_streaming_run_holds_its_own_input_alone(spark, odd, sf0001, tmp_p
         counts.append(streamed.count())
         spark.catalog.clearCache()
     assert counts[0] != counts[1]
+
+
+def test_values_read_by_filters_are_worked_out_once(spark):
+    rows = f.with_values(spark.createDataFrame([("a ",), (" ",), (None,)], "street string"), {"street": F.trim("street")})
+    kept = rows.filter((F.col("street") != "") & (F.col("street") != "b"))
+    assert [r.street for r in kept.collect()] == ["a"]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("trim(") == 1
