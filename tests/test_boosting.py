@@ -7,8 +7,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from emberscope.operators.boosting import StumpBooster, leaf_value, PROBABILITY_FLOOR
+from emberscope.operators.boosting import Fit, StumpBooster, leaf_value, PROBABILITY_FLOOR
 from emberscope.operators import metrics
 from emberscope.plans import model
 from emberscope.plans.context import AreaTables
@@ -109,6 +110,24 @@ def test_matches_dense_reference(spark, panel_frames):
     assert [by_key[r[:3]] for r in rows] == list(want_pred)
 
 
+def test_rows_are_packed_into_blocks(spark, panel_frames):
+    # Made-up panel; some rows come twice, one without an area, and one entry belongs to no row.
+    (rows, cells, areas), (rows_df, cells_df, areas_df) = panel_frames
+    rows_df = rows_df.union(rows_df.filter("TRACTCE10 < 104")).union(rows_df.limit(1).selectExpr("period", "NULL", "1", "1"))
+    cells_df = cells_df.union(spark.createDataFrame([(dt.date(1999, 1, 1), 100, 1, "a", 3.0)], cells_df.schema))
+    codes, design = StumpBooster()._design([Fit(F.lit(True)), Fit(F.col("TRACTCE10") < 104)], rows_df, KEYS, cells_df, AREA, areas_df)
+    blocks = design.collect()
+    assert len(blocks) < 12
+    of_first = lambda t: t < 104
+    fires = [r[3] for r in rows] + [r[3] for r in rows if of_first(r[1])] + [1]
+    twice = [r[3] for r in rows if of_first(r[1])] * 2
+    want = [sum(fires), len(fires) - sum(fires), sum(twice), len(twice) - sum(twice)]
+    assert [sum(n) for n in zip(*[b["sizes"] for b in blocks])] == want
+    held = sum(len(np.frombuffer(b["codes"], np.int32)) for b in blocks)
+    assert held == len(cells) + sum(of_first(e[1]) for e in cells)
+    assert sum(len(np.frombuffer(b["shared"], np.int32)) for b in blocks) == sum(e[3] != 0 for e in areas)
+
+
 def test_learns_planted_signal(spark, panel_frames):
     (rows, _, _), (rows_df, cells_df, areas_df) = panel_frames
     fitted = StumpBooster(rounds=20).fit(rows_df, KEYS, cells_df, AREA, areas_df)
