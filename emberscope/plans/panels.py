@@ -54,7 +54,7 @@ def holdout_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_feature_fire_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = AreaTables(spark, data_dir)
     pruning = panel.feature_pruning_report(t.feature_cells, label_panel=t.label_panel)
-    return panel.prior_feature_fire_rates(t.event_features, t.lagged_labels, pruning)
+    return panel.prior_feature_fire_rates(t.feature_cells, t.lagged_labels, pruning)
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from emberscope.operators.model_matrix import cell_features, model_matrix
-from emberscope.operators.panel import event_feature_panel
+from emberscope.operators.panel import event_feature_panel, prior_feature_fire_rates
 
 CELLS = "period date, TRACTCE10 int, BLOCKCE10 int, fire int, fire_prev int"
 CELL_FEATURES = "period date, TRACTCE10 int, BLOCKCE10 int, feature string, value double"
@@ -53,3 +53,16 @@ def test_event_features_are_summed_without_their_names(spark):
     [sums] = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines()
               if "Aggregate [" in line and "prev_value" in line]
     assert "feature" not in sums
+
+
+def test_fires_after_a_feature_need_no_sums_per_cell(spark):
+    """Two quarters of two areas, made up: the code of the first quarter comes before a fire in one area only."""
+    later = date(2016, 6, 30)
+    cells = spark.createDataFrame([(q, t, 1, "code:300", 20.0) for q in (Q1, later) for t in (1, 2)], CELL_FEATURES)
+    lagged = spark.createDataFrame([(later, 1, 1, 1), (later, 2, 1, 0), (later, 3, 1, 1)],
+                                   "period date, TRACTCE10 int, BLOCKCE10 int, fire int")
+    pruning = spark.createDataFrame([("code:300", True), ("fire", True), ("code:1", False)], "feature string, kept boolean")
+    found = prior_feature_fire_rates(cells, lagged, pruning)
+    assert {tuple(r) for r in found.collect()} == {("code:300", 2, 1, 1, 1, 0.5), ("fire", 0, 0, 3, 2, None)}
+    sums = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert not any("TRACTCE10" in line for line in sums)
